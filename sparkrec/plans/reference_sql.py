@@ -1,0 +1,120 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each constant is written over the input tables registered as views under their
+table names (reviews, user_codes, business_codes, user_factors, item_factors)
+and is used by the tests to check the Spark queries of the same name. Queries
+whose result is not unique (random splits, open code assignments, top-k lists
+with tied scores, trained models) have no reference SQL.
+"""
+
+REVIEW_PROJECTION = """
+SELECT user_id, business_id, stars FROM reviews
+"""
+
+TYPED_RATINGS = """
+SELECT user_id, business_id, CAST(stars AS FLOAT) AS rating FROM reviews
+"""
+
+DISTINCT_USERS = """
+SELECT DISTINCT user_id FROM reviews
+"""
+
+DISTINCT_BUSINESSES = """
+SELECT DISTINCT business_id FROM reviews
+"""
+
+HOLDOUT_SPLIT_REPEATABLE = """
+SELECT user_id, business_id, CAST(stars AS FLOAT) AS rating,
+       CASE WHEN CAST('0x' || substr(md5('42|' || user_id || '|' || business_id), 1, 8) AS BIGINT) % 100 < 80
+            THEN 'train' ELSE 'test' END AS side
+FROM reviews
+"""
+
+# Dot products summed left to right in double precision, then rounded to FLOAT.
+_SCORED_REVIEWS = """
+WITH uf AS (
+    SELECT c.user_id, c.user_map_id, f.features
+    FROM user_codes c LEFT JOIN user_factors f ON f.id = c.user_map_id),
+bf AS (
+    SELECT c.business_id, c.business_map_id, f.features
+    FROM business_codes c LEFT JOIN item_factors f ON f.id = c.business_map_id),
+scored AS (
+    SELECT r.review_id, r.user_id, r.business_id, r.stars,
+           uf.user_map_id, bf.business_map_id,
+           uf.features AS u, bf.features AS b
+    FROM reviews r
+    LEFT JOIN uf ON uf.user_id = r.user_id
+    LEFT JOIN bf ON bf.business_id = r.business_id)
+"""
+
+_DOT = """CASE WHEN u IS NULL OR b IS NULL THEN CAST('NaN' AS FLOAT)
+            ELSE CAST(list_reduce(list_transform(list_zip(u, b), p -> CAST(p[1] AS DOUBLE) * CAST(p[2] AS DOUBLE)),
+                                  (x, y) -> x + y) AS FLOAT)
+       END"""
+
+PREDICT_RATINGS = (
+    _SCORED_REVIEWS
+    + """
+SELECT review_id, user_id, business_id, CAST(stars AS FLOAT) AS rating, """
+    + _DOT
+    + """ AS prediction
+FROM scored
+"""
+)
+
+HOLDOUT_RMSE = (
+    _SCORED_REVIEWS
+    + """,
+predicted AS (SELECT stars, """
+    + _DOT
+    + """ AS prediction FROM scored)
+SELECT count(*) FILTER (WHERE NOT isnan(prediction)) AS rows_scored,
+       count(*) FILTER (WHERE isnan(prediction)) AS rows_dropped,
+       sqrt(avg(power(CAST(prediction AS DOUBLE) - stars, 2)) FILTER (WHERE NOT isnan(prediction))) AS rmse
+FROM predicted
+"""
+)
+
+UNSCORED_REVIEWS = (
+    _SCORED_REVIEWS
+    + """,
+reasons AS (
+    SELECT CASE WHEN user_map_id IS NULL THEN 'unknown_user'
+                WHEN business_map_id IS NULL THEN 'unknown_business'
+                WHEN u IS NULL THEN 'no_user_factors'
+                WHEN b IS NULL THEN 'no_item_factors' END AS reason,
+           user_id, business_id
+    FROM scored)
+SELECT reason, count(*) AS "rows",
+       count(DISTINCT CASE WHEN reason IN ('unknown_user', 'no_user_factors') THEN user_id ELSE business_id END) AS ids
+FROM reasons
+WHERE reason IS NOT NULL
+GROUP BY reason
+"""
+)
+
+MODEL_STALENESS_CHECK = """
+WITH ru AS (SELECT DISTINCT user_id FROM reviews),
+     rb AS (SELECT DISTINCT business_id FROM reviews),
+     counts AS (
+        SELECT (SELECT count(*) FROM ru) AS users_in_reviews,
+               (SELECT count(*) FROM ru WHERE NOT EXISTS
+                    (SELECT 1 FROM user_codes c WHERE c.user_id = ru.user_id)) AS unknown_users,
+               (SELECT count(*) FROM user_codes c WHERE NOT EXISTS
+                    (SELECT 1 FROM ru WHERE ru.user_id = c.user_id)) AS retired_users,
+               (SELECT count(*) FROM rb) AS businesses_in_reviews,
+               (SELECT count(*) FROM rb WHERE NOT EXISTS
+                    (SELECT 1 FROM business_codes c WHERE c.business_id = rb.business_id)) AS unknown_businesses,
+               (SELECT count(*) FROM business_codes c WHERE NOT EXISTS
+                    (SELECT 1 FROM rb WHERE rb.business_id = c.business_id)) AS retired_businesses)
+SELECT users_in_reviews, unknown_users, retired_users,
+       businesses_in_reviews, unknown_businesses, retired_businesses,
+       unknown_users + unknown_businesses > 0 AS stale
+FROM counts
+"""
+
+MODEL_SAVE_LOAD = """
+SELECT 'user' AS side, id, features FROM user_factors
+UNION ALL
+SELECT 'item' AS side, id, features FROM item_factors
+"""
