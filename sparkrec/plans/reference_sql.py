@@ -48,8 +48,8 @@ scored AS (
 """
 
 _DOT = """CASE WHEN u IS NULL OR b IS NULL THEN CAST('NaN' AS FLOAT)
-            ELSE CAST(list_reduce(list_transform(list_zip(u, b), p -> CAST(p[1] AS DOUBLE) * CAST(p[2] AS DOUBLE)),
-                                  (x, y) -> x + y) AS FLOAT)
+            ELSE CAST(list_reduce(list_transform(list_zip(u, b), lambda p: CAST(p[1] AS DOUBLE) * CAST(p[2] AS DOUBLE)),
+                                  lambda x, y: x + y) AS FLOAT)
        END"""
 
 PREDICT_RATINGS = (

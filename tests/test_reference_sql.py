@@ -1,0 +1,66 @@
+"""Queries with a unique answer, against their DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import pytest
+
+from conftest import duck
+from sparkrec.plans import queries as q
+from sparkrec.plans import reference_sql as ref
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 5)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _bag(rows):
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+CASES = [
+    ("review_projection", q.review_projection, ref.REVIEW_PROJECTION),
+    ("typed_ratings", q.typed_ratings, ref.TYPED_RATINGS),
+    ("distinct_users", q.distinct_users, ref.DISTINCT_USERS),
+    ("distinct_businesses", q.distinct_businesses, ref.DISTINCT_BUSINESSES),
+    ("holdout_split_repeatable", q.holdout_split_repeatable, ref.HOLDOUT_SPLIT_REPEATABLE),
+    ("predict_ratings", q.predict_ratings, ref.PREDICT_RATINGS),
+    ("holdout_rmse", q.holdout_rmse, ref.HOLDOUT_RMSE),
+    ("unscored_reviews", q.unscored_reviews, ref.UNSCORED_REVIEWS),
+    ("model_staleness_check", q.model_staleness_check, ref.MODEL_STALENESS_CHECK),
+    ("model_save_load", q.model_save_load, ref.MODEL_SAVE_LOAD),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, sf01, name, query, sql):
+    got = [tuple(r) for r in query(spark, sf01).collect()]
+    want = duck(sf01, sql)
+    assert len(got) == len(want)
+    assert _bag(got) == _bag(want)
+
+
+@pytest.mark.parametrize("name,query,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd, name, query, sql):
+    got = [tuple(r) for r in query(spark, odd).collect()]
+    want = duck(odd, sql)
+    assert _bag(got) == _bag(want)
+
+
+def test_predictions_are_exact_floats(spark, sf01):
+    """The double-precision dot product rounds to the same float as DuckDB's."""
+    got = {(r.review_id, r.user_id, r.business_id): r.prediction for r in q.predict_ratings(spark, sf01).collect()}
+    want = {(r[0], r[1], r[2]): r[4] for r in duck(sf01, ref.PREDICT_RATINGS)}
+    for key, value in want.items():
+        if math.isnan(value):
+            assert math.isnan(got[key])
+        else:
+            assert got[key] == value
