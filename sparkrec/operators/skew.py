@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A key is heavy from this many rows on (about one comfortable task's worth).
 HEAVY_MIN_ROWS = 200_000
@@ -56,9 +57,11 @@ def salted_join(facts: DataFrame, dim: DataFrame, key: str, heavy: DataFrame | N
     if heavy is None:
         return facts.join(dim, key, how)
     h = F.broadcast(heavy.select(key, "_fanout"))
-    fact_cols = facts.columns
+    # The salt is a hash of the row's scalar columns: deterministic, so a
+    # retried task sends every row to the same salt again.
+    scalars = [f.name for f in facts.schema.fields if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
     salt = F.when(F.col("_fanout").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.col("_fanout"))
+        F.pmod(F.xxhash64(*[F.col(c) for c in scalars]), F.col("_fanout"))
     )
     salted_facts = facts.join(h, key, "left").withColumn("_salt", salt.cast("int")).drop("_fanout")
     copies = F.when(F.col("_fanout").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_fanout") - 1))

@@ -19,12 +19,12 @@ from sparkrec import schemas
 from sparkrec.config import checkpointed
 from sparkrec.functions.hashing import multiset_digest
 from sparkrec.operators import als
-from sparkrec.operators.decode import decode_flat, pack_lists
+from sparkrec.operators.decode import decode_lists, pack_lists
 from sparkrec.operators.dictionary import dense_codes, extend_dictionary, key_counts
 from sparkrec.operators.encode import encode_ratings, typed_ratings
 from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split
-from sparkrec.operators.topk import ITEMS, USERS, top_k_flat
+from sparkrec.operators.topk import ITEMS, USERS, top_k_flat, top_k_lists
 from sparkrec.sources import files, model_store
 from sparkrec.sources.review_json import write_json, write_parquet
 
@@ -171,16 +171,21 @@ def flat_lists_on_codes(model: ALSModel, k: int = K) -> DataFrame:
     return users.select(*cols).unionByName(items.select(*cols))
 
 
+def ranked_lists(model: ALSModel, owners: str, k: int = K) -> DataFrame:
+    """Materialised (owner_code, recs) lists: the all-pairs ranking runs once."""
+    return checkpointed(top_k_lists(model, owners, k))
+
+
 def decoded_user_lists(model: ALSModel, users: DataFrame, businesses: DataFrame, k: int = K) -> DataFrame:
     """user_id, pos, business_id, score for every user with factors."""
-    flat = top_k_flat(model, USERS, k)
-    return decode_flat(flat, users, "user_id", "user_map_id", businesses, "business_id", "business_map_id")
+    lists = ranked_lists(model, USERS, k)
+    return decode_lists(lists, users, "user_id", "user_map_id", businesses, "business_id", "business_map_id")
 
 
 def decoded_item_lists(model: ALSModel, users: DataFrame, businesses: DataFrame, k: int = K) -> DataFrame:
     """business_id, pos, user_id, score for every business with factors."""
-    flat = top_k_flat(model, ITEMS, k)
-    return decode_flat(flat, businesses, "business_id", "business_map_id", users, "user_id", "user_map_id")
+    lists = ranked_lists(model, ITEMS, k)
+    return decode_lists(lists, businesses, "business_id", "business_map_id", users, "user_id", "user_map_id")
 
 
 def write_lists(user_flat: DataFrame, item_flat: DataFrame, out_dir: str) -> None:
