@@ -47,7 +47,9 @@ def dense_codes(keys: DataFrame, key: str, code: str, start: int = 0, buckets: i
             F.lit(0),
         ).alias("_offset"),
     )
-    coded = numbered.join(F.broadcast(offsets), "_bucket")
+    # Every bucket has an offset; a left join keeps both branches identical so
+    # the distinct-key shuffle is computed once and reused.
+    coded = numbered.join(F.broadcast(offsets), "_bucket", "left")
     value = F.lit(start).cast("long") + F.col("_offset") + F.col("_rank") - F.lit(1)
     return coded.select(key, int_code(value, code).alias(code))
 

@@ -433,5 +433,5 @@ def feed_append_reviews(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def feed_unknown_ids(spark: SparkSession, tables_root: str) -> DataFrame:
     """Ids in valid feed records that the stored dictionaries do not know."""
-    valid, _, _ = split_feed(tables.review_feed(spark, tables_root))
+    valid, _ = split_feed(tables.review_feed(spark, tables_root))
     return unknown_feed_ids(valid, tables.user_codes(spark, tables_root), tables.business_codes(spark, tables_root))

@@ -21,12 +21,13 @@ never a rewrite. Late records count like any other: no watermark drops rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec import schemas
+from sparkrec.config import checkpointed
 from sparkrec.operators.dictionary import dense_codes
 from sparkrec.sources import files
 from sparkrec.sources.review_json import DOC_OK, classify_documents, explode_records
@@ -56,21 +57,25 @@ def record_reason() -> Column:
     return F.when(~valid_ids(), F.lit(MISSING_ID)).when(~valid_stars(), F.lit(BAD_STARS))
 
 
-def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(valid records, quarantined documents and records, all typed records).
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid records, quarantine rows) from ``classify_documents`` output.
 
     Valid records carry feed_id, record_index, received_at, the nine review
     fields and rating. Quarantine rows are feed_id, record_index, reason,
     payload.
     """
-    classified = classify_documents(feed.select("feed_id", "received_at", "payload"), "payload")
     bad_docs = classified.filter(F.col("doc_status") != DOC_OK).select(
         "feed_id", F.lit(None).cast("int").alias("record_index"), F.col("doc_status").alias("reason"), "payload"
     )
     records = explode_records(classified, ["feed_id", "received_at", "payload"]).withColumn("reason", record_reason())
     valid = records.filter(F.col("reason").isNull()).drop("reason").withColumn("rating", F.col("stars").cast("float"))
     bad_records = records.filter(F.col("reason").isNotNull()).select("feed_id", "record_index", "reason", "payload")
-    return valid.drop("payload"), bad_docs.unionByName(bad_records), records
+    return valid.drop("payload"), bad_docs.unionByName(bad_records)
+
+
+def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid records, quarantine rows) of a feed table or micro-batch."""
+    return split_classified(classify_documents(feed.select("feed_id", "received_at", "payload"), "payload"))
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -101,6 +106,7 @@ class FeedPipeline:
     businesses: DataFrame | None = None
     review_folder: str | None = None
     max_files_per_trigger: int | None = None
+    _stored_tops: dict | None = field(default=None, init=False, repr=False)
 
     # ------------------------------------------------------------ tables
     def table(self, name: str) -> str:
@@ -162,8 +168,8 @@ class FeedPipeline:
         df.write.mode("overwrite").parquet(f"{self.table(name)}/batch_id={batch_id}")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        valid, quarantined, _ = split_feed(batch)
+        classified = classify_documents(batch.select("feed_id", "received_at", "payload"), "payload").persist()
+        valid, quarantined = split_classified(classified)
         valid = valid.persist()
         self._write(valid.select(*RATINGS_COLUMNS), "ratings", batch_id)
         self._write(quarantined.select(*QUARANTINE_COLUMNS), "quarantine", batch_id)
@@ -176,29 +182,56 @@ class FeedPipeline:
             )
             appended.write.mode("overwrite").parquet(f"{self.review_folder}/feed_batch={batch_id}")
         valid.unpersist()
-        batch.unpersist()
+        classified.unpersist()
+
+    def _stored_top_codes(self) -> dict:
+        """Largest stored code per kind (one aggregate per pipeline run)."""
+        if self._stored_tops is None:
+            rows = self._stored_codes().groupBy("kind").agg(F.max("code").alias("m")).collect()
+            self._stored_tops = {r["kind"]: r["m"] for r in rows}
+        return self._stored_tops
+
+    def _top_codes_before(self, batch_id: int) -> dict:
+        """Largest code per kind given before ``batch_id``.
+
+        Each batch records its high-water marks in a small table, so a batch
+        reads them instead of scanning the whole dictionary.
+        """
+        tops = {USER: None, BUSINESS: None}
+        tops.update(self._stored_top_codes())
+        marks = self.read_table("top_codes", TOP_CODES_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
+        for row in marks.groupBy("kind").agg(F.max("code").alias("m")).collect():
+            if row["m"] is not None and (tops.get(row["kind"]) is None or row["m"] > tops[row["kind"]]):
+                tops[row["kind"]] = row["m"]
+        return tops
 
     def _code_batch(self, valid: DataFrame, batch_id: int) -> None:
         """Give new ids codes after every code known before this batch, then
-        code the batch's ratings."""
+        code the batch's ratings.
+
+        Only dictionary rows whose id occurs in the batch are looked at: the
+        batch's distinct ids (bounded by the trigger size) semi-join the
+        dictionary, so the dictionary is scanned but never shuffled whole.
+        """
         earlier = self.new_codes().filter(F.col("batch_id") < F.lit(batch_id)).select("kind", "id", "code")
         known = self._stored_codes().unionByName(earlier)
-        tops = {r["kind"]: r["m"] for r in known.groupBy("kind").agg(F.max("code").alias("m")).collect()}
-        fresh = []
+        tops = self._top_codes_before(batch_id)
+        batch_codes, fresh, marks = [], [], []
         for kind, column in ((USER, "user_id"), (BUSINESS, "business_id")):
             ids = valid.select(F.col(column).alias("id")).distinct()
-            unseen = ids.join(known.filter(F.col("kind") == kind).select("id"), "id", "left_anti")
+            hits = known.filter(F.col("kind") == kind).join(ids, "id", "left_semi").select("id", "code")
+            unseen = ids.join(hits.select("id"), "id", "left_anti")
             top = tops.get(kind)
             start = 0 if top is None else int(top) + 1
-            fresh.append(dense_codes(unseen, "id", "code", start=start).select(F.lit(kind).alias("kind"), "id", "code"))
-        new_rows = fresh[0].unionByName(fresh[1])
-        self._write(new_rows, "dictionary", batch_id)
-        written = self.read_table("dictionary", DICTIONARY_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
-        codes = known.unionByName(written.select("kind", "id", "code"))
-        user_codes = codes.filter(F.col("kind") == USER).select(F.col("id").alias("user_id"), F.col("code").alias("user_map_id"))
-        business_codes = codes.filter(F.col("kind") == BUSINESS).select(
-            F.col("id").alias("business_id"), F.col("code").alias("business_map_id")
-        )
+            new = checkpointed(dense_codes(unseen, "id", "code", start=start))
+            fresh.append(new.select(F.lit(kind).alias("kind"), "id", "code"))
+            count_new = new.count()
+            marks.append((kind, start + count_new - 1 if count_new else top))
+            batch_codes.append(hits.unionByName(new.select("id", "code")))
+        self._write(fresh[0].unionByName(fresh[1]), "dictionary", batch_id)
+        self._write(self.spark.createDataFrame(marks, TOP_CODES_SCHEMA), "top_codes", batch_id)
+        user_codes = batch_codes[0].select(F.col("id").alias("user_id"), F.col("code").alias("user_map_id"))
+        business_codes = batch_codes[1].select(F.col("id").alias("business_id"), F.col("code").alias("business_map_id"))
         coded = valid.join(user_codes, "user_id", "left").join(business_codes, "business_id", "left")
         missing = F.col("user_map_id").isNull() | F.col("business_map_id").isNull()
         coded = coded.withColumn(
@@ -218,6 +251,7 @@ QUARANTINE_SCHEMA = "feed_id bigint, record_index int, reason string, payload st
 CODED_COLUMNS = ["feed_id", "record_index", "user_map_id", "business_map_id", "rating"]
 CODED_SCHEMA = "feed_id bigint, record_index int, user_map_id int, business_map_id int, rating float"
 DICTIONARY_SCHEMA = "kind string, id string, code int"
+TOP_CODES_SCHEMA = "kind string, code int"
 
 
 def unknown_feed_ids(valid: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:

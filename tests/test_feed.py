@@ -110,7 +110,7 @@ def test_json_review_dump_lines_and_array_read_alike(spark, scratch):
 
 
 def test_split_feed_covers_every_document_once(spark):
-    valid, quarantined, _ = split_feed(_feed_df(spark, ODD_PAYLOADS))
+    valid, quarantined = split_feed(_feed_df(spark, ODD_PAYLOADS))
     v = {(r.feed_id, r.record_index) for r in valid.collect()}
     bad = [(r.feed_id, r.record_index, r.reason) for r in quarantined.collect()]
     expected_valid, expected_bad = set(), []
