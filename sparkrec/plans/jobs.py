@@ -26,7 +26,7 @@ from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split
 from sparkrec.operators.topk import ITEMS, USERS, top_k_flat, top_k_lists
 from sparkrec.sources import files, model_store
-from sparkrec.sources.review_json import write_json, write_parquet
+from sparkrec.sources.review_json import read_review_json, write_json, write_parquet
 
 K = 10
 
@@ -78,6 +78,13 @@ def prepare_ratings(reviews: DataFrame, out_dir: str) -> Coded:
     return Coded(coded, users, businesses)
 
 
+def prepare_ratings_from_json(spark: SparkSession, review_path: str, out_dir: str) -> Coded:
+    """``prepare_ratings`` over a JSON review dump (JSON Lines or one-line
+    arrays), read under the declared record schema."""
+    reviews = read_review_json(spark, review_path).select("user_id", "business_id", "stars")
+    return prepare_ratings(reviews, out_dir)
+
+
 def extend_and_encode(reviews: DataFrame, stored_users: DataFrame, stored_businesses: DataFrame) -> tuple[Coded, DataFrame, DataFrame]:
     """Code reviews with the stored dictionaries extended for new ids.
 

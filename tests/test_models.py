@@ -153,3 +153,53 @@ def test_train_and_rank_lists(spark, sf001):
         assert len({t for _, t, _ in entries}) == len(entries)
         assert all(a[2] >= b[2] for a, b in zip(entries, entries[1:]))
     assert {d for d, _ in by_owner} == {"user", "item"}
+
+
+def test_prepare_from_json_dump(spark, scratch):
+    folder = f"{scratch}/json_dump"
+    os.makedirs(folder, exist_ok=True)
+    # Made-up dump: the first two records repeat, as raw dumps do.
+    records = [
+        {"review_id": "r1", "user_id": "ua", "business_id": "bw", "stars": 3.0, "text": "x", "date": "2020-01-01 00:00:00"},
+        {"review_id": "r1", "user_id": "ua", "business_id": "bw", "stars": 3.0, "text": "x", "date": "2020-01-01 00:00:00"},
+        {"review_id": "r2", "user_id": "ub", "business_id": "bx", "stars": "5"},
+    ]
+    with open(f"{folder}/part.json", "w") as fh:
+        fh.write(json.dumps(records) + "\n")
+    coded = jobs.prepare_ratings_from_json(spark, folder, f"{scratch}/json_prepared")
+    rows = sorted((r.user_id, r.business_id, r.user_map_id, r.business_map_id, r.rating) for r in coded.ratings.collect())
+    assert rows == [("ua", "bw", 0, 0, 3.0), ("ua", "bw", 0, 0, 3.0), ("ub", "bx", 1, 1, 5.0)]
+
+
+def test_random_split_share_law(spark, sf01):
+    rows = q.holdout_split(spark, sf01).collect()
+    n = len(rows)
+    p = sum(r.side == "train" for r in rows) / n
+    assert abs(p - 0.8) <= 4 * (0.16 / n) ** 0.5
+    reviews = pq.read_table(os.path.join(sf01, "reviews.parquet"), columns=["user_id", "business_id", "stars"]).to_pylist()
+    from collections import Counter
+
+    assert Counter((r.user_id, r.business_id, r.rating) for r in rows) == Counter(
+        (r["user_id"], r["business_id"], float(r["stars"])) for r in reviews
+    )
+
+
+def test_als_fit_query_solves_the_user_side(spark, sf001):
+    rows = q.als_fit(spark, sf001).collect()
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in rows if r.side == "user"}
+    items = {r.id: np.array(r.features, dtype=np.float64) for r in rows if r.side == "item"}
+    reviews = pq.read_table(os.path.join(sf001, "reviews.parquet"), columns=["user_id", "business_id", "stars"]).to_pylist()
+    assert set(users) == {r["user_id"] for r in reviews}
+    assert set(items) == {r["business_id"] for r in reviews}
+    by_user = {}
+    for r in reviews:
+        by_user.setdefault(r["user_id"], []).append((r["business_id"], r["stars"]))
+    for user, ratings in by_user.items():
+        y = np.array([items[b] for b, _ in ratings])
+        r = np.array([s for _, s in ratings])
+        lhs = y.T @ y + 0.1 * len(ratings) * np.eye(y.shape[1])
+        x = users[user]
+        assert np.linalg.norm(lhs @ x - y.T @ r) <= 1e-3 * max(np.linalg.norm(y.T @ r), 1e-9)
+    stars = np.array([r["stars"] for r in reviews])
+    pred = np.array([users[r["user_id"]] @ items[r["business_id"]] for r in reviews])
+    assert np.sqrt(np.mean((pred - stars) ** 2)) < np.sqrt(np.mean((stars.mean() - stars) ** 2))
