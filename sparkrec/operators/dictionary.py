@@ -13,6 +13,8 @@ collecting ids to the driver:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,14 +32,27 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Ids numbered together in one sorted bucket (one task) at most.
+KEYS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(keys: DataFrame) -> int:
+    """Buckets for dense numbering: the shuffle width, more for many ids."""
+    n_keys = keys.count()
+    return max(shuffle_partitions(keys.sparkSession), math.ceil(n_keys / KEYS_PER_BUCKET))
+
+
 def dense_codes(keys: DataFrame, key: str, code: str, start: int = 0, buckets: int | None = None) -> DataFrame:
     """Give each row of ``keys`` (distinct values) a code in start..start+n-1.
 
     Fails the job when a code would not fit a 32-bit signed integer.
     """
-    n = buckets or shuffle_partitions(keys.sparkSession)
+    n = buckets or bucket_count(keys)
     bucketed = keys.select(key, F.pmod(F.xxhash64(key), F.lit(n)).alias("_bucket"))
-    numbered = bucketed.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    # One partition per bucket, so the numbering window needs no other shuffle.
+    numbered = bucketed.repartition(n, "_bucket").withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    )
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # At most `n` rows: a single ordered partition is fine here.
     offsets = sizes.select(
