@@ -297,9 +297,12 @@ def load_or_train(
         businesses = spark.read.parquet(f"{state}/{model_store.BUSINESS_DICTIONARY}")
         return ModelChoice("reused", unknown_u, unknown_b, model, users, businesses)
     if saved_fp is None and model_store.model_exists(spark, state):
-        # A model without its fingerprint must still be readable.
+        # A stored model must be readable even when it is about to be replaced.
         model_store.load_model(spark, f"{state}/{model_store.MODEL}")
 
+    # Until the new fingerprint is written, no stored model counts as fitting
+    # any inputs: a run stopped half way through retraining is never reused.
+    files.write_text(spark, f"{state}/{model_store.FINGERPRINT}", "training")
     tuned = tune(coded.ratings, seed=seed, ranks=ranks, reg_params=reg_params)
     store_model(state, tuned.model, tuned.tuning)
     write_parquet(coded.users, f"{state}/{model_store.USER_DICTIONARY}")

@@ -1,6 +1,6 @@
-"""The named queries: each reads the tables under ``tables`` and returns a DataFrame.
+"""The named queries: each reads the tables under ``tables_root`` and returns a DataFrame.
 
-Every function takes ``(spark, tables)`` where ``tables`` is a folder holding
+Every function takes ``(spark, tables_root)``, a folder holding
 one Parquet table per name (reviews, review_feed, user_codes, business_codes,
 user_factors, item_factors). Jobs that store results keep them in a per-query
 folder of the workspace (see ``sparkrec.config``).
