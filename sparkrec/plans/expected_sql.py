@@ -1,10 +1,10 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected results in SQL (DuckDB dialect) for the queries whose answer is unique.
 
 Each constant is written over the input tables registered as views under their
 table names (reviews, user_codes, business_codes, user_factors, item_factors)
 and is used by the tests to check the Spark queries of the same name. Queries
 whose result is not unique (random splits, open code assignments, top-k lists
-with tied scores, trained models) have no reference SQL.
+with tied scores, trained models) have no SQL here.
 """
 
 REVIEW_PROJECTION = """

@@ -1,4 +1,4 @@
-"""Queries with a unique answer, against their DuckDB reference SQL."""
+"""Queries with a unique answer, against their expected SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 
 from conftest import duck
 from sparkrec.plans import queries as q
-from sparkrec.plans import reference_sql as ref
+from sparkrec.plans import expected_sql as ref
 
 
 def _norm(v):
@@ -41,7 +41,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, sf01, name, query, sql):
+def test_query_matches_expected_sql(spark, sf01, name, query, sql):
     got = [tuple(r) for r in query(spark, sf01).collect()]
     want = duck(sf01, sql)
     assert len(got) == len(want)
@@ -49,7 +49,7 @@ def test_query_matches_reference_sql(spark, sf01, name, query, sql):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql_on_odd_rows(spark, odd, name, query, sql):
+def test_query_matches_expected_sql_on_odd_rows(spark, odd, name, query, sql):
     got = [tuple(r) for r in query(spark, odd).collect()]
     want = duck(odd, sql)
     assert _bag(got) == _bag(want)

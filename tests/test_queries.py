@@ -1,4 +1,4 @@
-"""Named queries without reference SQL, checked against plain-Python statements."""
+"""Named queries without expected SQL, checked against plain-Python statements."""
 
 from __future__ import annotations
 
