@@ -32,6 +32,23 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def keyed_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """(kind, id, rows) for several key columns in one scan and one shuffle.
+
+    Each row contributes one (column name, value) pair per key column; the
+    count is combined map-side before the shuffle.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("string").alias("id")) for k in keys]))
+    return df.select(pairs.alias("_p")).groupBy(F.col("_p.kind").alias("kind"), F.col("_p.id").alias("id")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def counts_of(counts: DataFrame, key: str) -> DataFrame:
+    """The (key, rows) part of a ``keyed_counts`` table for one key column."""
+    return counts.filter(F.col("kind") == F.lit(key)).select(F.col("id").alias(key), "rows")
+
+
 # Ids numbered together in one sorted bucket (one task) at most.
 KEYS_PER_BUCKET = 2_000_000
 

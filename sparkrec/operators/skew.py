@@ -31,19 +31,29 @@ def heavy_keys(
     min_rows: int = HEAVY_MIN_ROWS,
     rows_per_salt: int = ROWS_PER_SALT,
     limit: int = HEAVY_LIMIT,
-) -> DataFrame:
-    """(key, _fanout) for the heaviest keys of a per-key count table."""
+) -> DataFrame | None:
+    """(key, _fanout) for the heaviest keys of a per-key count table, or None.
+
+    Evaluated at once: at most ``limit`` rows come back, so the table is
+    computed a single time however often it is joined, and with no heavy key
+    the caller's joins stay plain joins.
+    """
     fanout = F.least(F.ceil(F.col(rows) / F.lit(rows_per_salt)), F.lit(MAX_FANOUT)).cast("int")
-    return (
+    found = (
         counts.filter(F.col(rows) >= F.lit(min_rows))
         .orderBy(F.desc(rows), key)
         .limit(limit)
         .select(key, F.greatest(fanout, F.lit(2)).alias("_fanout"))
+        .collect()
     )
+    if not found:
+        return None
+    key_type = counts.schema[key].dataType.simpleString()
+    return counts.sparkSession.createDataFrame([tuple(r) for r in found], f"{key} {key_type}, _fanout int")
 
 
-def count_heavy_keys(df: DataFrame, key: str, **kwargs) -> DataFrame:
-    """Heavy keys of ``df`` from an exact per-key count."""
+def count_heavy_keys(df: DataFrame, key: str, **kwargs) -> DataFrame | None:
+    """Heavy keys of ``df`` from an exact per-key count (combined map-side)."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     return heavy_keys(counts, key, **kwargs)
 

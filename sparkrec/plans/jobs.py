@@ -20,7 +20,7 @@ from sparkrec.config import checkpointed
 from sparkrec.functions.hashing import multiset_digest
 from sparkrec.operators import als
 from sparkrec.operators.decode import decode_lists, pack_lists
-from sparkrec.operators.dictionary import dense_codes, extend_dictionary, key_counts
+from sparkrec.operators.dictionary import counts_of, dense_codes, extend_dictionary, keyed_counts
 from sparkrec.operators.encode import encode_ratings, typed_ratings
 from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split
@@ -55,8 +55,9 @@ def prepare_ratings(reviews: DataFrame, out_dir: str) -> Coded:
     """
     spark = reviews.sparkSession
     ratings = typed_ratings(reviews)
-    user_counts = key_counts(ratings, "user_id").persist()
-    business_counts = key_counts(ratings, "business_id").persist()
+    counts = keyed_counts(ratings, ["user_id", "business_id"]).persist()
+    user_counts = counts_of(counts, "user_id")
+    business_counts = counts_of(counts, "business_id")
     write_json(dense_codes(user_counts.select("user_id"), "user_id", "user_map_id"), f"{out_dir}/user_dictionary")
     write_json(
         dense_codes(business_counts.select("business_id"), "business_id", "business_map_id"),
@@ -72,8 +73,7 @@ def prepare_ratings(reviews: DataFrame, out_dir: str) -> Coded:
         business_heavy=heavy_keys(business_counts, "business_id"),
     ).select(*CODED_COLUMNS)
     coded = checkpointed(coded)
-    user_counts.unpersist()
-    business_counts.unpersist()
+    counts.unpersist()
     write_json(coded.select("user_map_id", "business_map_id", "rating"), f"{out_dir}/ratings")
     return Coded(coded, users, businesses)
 
@@ -92,8 +92,9 @@ def extend_and_encode(reviews: DataFrame, stored_users: DataFrame, stored_busine
     extended dictionaries with their ``is_new`` flags.
     """
     ratings = typed_ratings(reviews)
-    user_counts = key_counts(ratings, "user_id").persist()
-    business_counts = key_counts(ratings, "business_id").persist()
+    counts = keyed_counts(ratings, ["user_id", "business_id"]).persist()
+    user_counts = counts_of(counts, "user_id")
+    business_counts = counts_of(counts, "business_id")
     users_ext = checkpointed(extend_dictionary(stored_users, user_counts.select("user_id"), "user_id", "user_map_id"))
     businesses_ext = checkpointed(
         extend_dictionary(stored_businesses, business_counts.select("business_id"), "business_id", "business_map_id")
@@ -108,8 +109,7 @@ def extend_and_encode(reviews: DataFrame, stored_users: DataFrame, stored_busine
         business_heavy=heavy_keys(business_counts, "business_id"),
     ).select(*CODED_COLUMNS)
     coded = checkpointed(coded)
-    user_counts.unpersist()
-    business_counts.unpersist()
+    counts.unpersist()
     return Coded(coded, users, businesses), users_ext, businesses_ext
 
 

@@ -15,11 +15,11 @@ from sparkrec import schemas
 from sparkrec.config import checkpointed, state_dir
 from sparkrec.operators import als
 from sparkrec.operators.decode import pack_lists, stringify_lists
-from sparkrec.operators.dictionary import dense_codes, distinct_keys, extend_dictionary
+from sparkrec.operators.dictionary import counts_of, dense_codes, distinct_keys, extend_dictionary, keyed_counts
 from sparkrec.operators.encode import review_projection as project_reviews
 from sparkrec.operators.encode import typed_ratings as type_ratings
 from sparkrec.operators.scoring import rmse_summary, score_reviews, unscored_summary
-from sparkrec.operators.skew import count_heavy_keys
+from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split, repeatable_split
 from sparkrec.plans import jobs
 from sparkrec.sources import files, model_store, tables
@@ -236,14 +236,15 @@ def predict_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
 def _scored_reviews(spark: SparkSession, tables_root: str) -> DataFrame:
     reviews = tables.reviews(spark, tables_root, ["review_id", "user_id", "business_id", "stars"])
     users, businesses, uf, itf = _stored_inputs(spark, tables_root)
+    counts = keyed_counts(reviews, ["user_id", "business_id"])
     return score_reviews(
         reviews,
         users,
         businesses,
         uf,
         itf,
-        user_heavy=count_heavy_keys(reviews, "user_id"),
-        business_heavy=count_heavy_keys(reviews, "business_id"),
+        user_heavy=heavy_keys(counts_of(counts, "user_id"), "user_id"),
+        business_heavy=heavy_keys(counts_of(counts, "business_id"), "business_id"),
     )
 
 

@@ -93,7 +93,42 @@ def test_salted_join_equals_plain_join(spark):
     dim = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 100) for i in range(17)], "key string, code int")
     counts = facts.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
     heavy = heavy_keys(counts, "key", min_rows=100, rows_per_salt=50)
-    assert heavy.collect()[0]["key"] == "hot"
+    assert [r["key"] for r in heavy.collect()] == ["hot"]
+    assert heavy_keys(counts, "key", min_rows=10**9) is None
     salted = sorted(map(tuple, salted_join(facts, dim, "key", heavy).select("rid", "key", "v", "code").collect()), key=str)
     plain = sorted(map(tuple, facts.join(dim, "key", "left").select("rid", "key", "v", "code").collect()), key=str)
     assert salted == plain
+
+
+def test_salted_encoding_and_scoring_equal_plain_on_hot_business(spark, sf01):
+    from sparkrec.operators.dictionary import counts_of, keyed_counts
+    from sparkrec.operators.encode import encode_ratings
+    from sparkrec.operators.scoring import score_reviews
+    from sparkrec.sources import tables
+
+    reviews = tables.reviews(spark, sf01, ["review_id", "user_id", "business_id", "stars"])
+    counts = keyed_counts(reviews, ["user_id", "business_id"])
+    heavy_u = heavy_keys(counts_of(counts, "user_id"), "user_id", min_rows=20, rows_per_salt=10)
+    heavy_b = heavy_keys(counts_of(counts, "business_id"), "business_id", min_rows=100, rows_per_salt=40)
+    assert heavy_b is not None and heavy_b.count() >= 1
+    users, businesses = tables.user_codes(spark, sf01), tables.business_codes(spark, sf01)
+    uf, itf = tables.user_factors(spark, sf01), tables.item_factors(spark, sf01)
+    cols = ["review_id", "user_id", "business_id", "stars", "prediction"]
+    plain = score_reviews(reviews, users, businesses, uf, itf).select(*cols)
+    salted = score_reviews(reviews, users, businesses, uf, itf, heavy_u, heavy_b).select(*cols)
+    def key(r):
+        return tuple("nan" if isinstance(v, float) and v != v else v for v in r)
+
+    assert sorted(map(key, plain.collect()), key=str) == sorted(map(key, salted.collect()), key=str)
+    ratings = reviews.select("user_id", "business_id", "stars").withColumnRenamed("stars", "rating")
+    u_dict = spark.createDataFrame(
+        [(r.id, i) for i, r in enumerate(counts_of(counts, "user_id").select(F.col("user_id").alias("id")).collect())],
+        "user_id string, user_map_id int",
+    )
+    b_dict = spark.createDataFrame(
+        [(r.id, i) for i, r in enumerate(counts_of(counts, "business_id").select(F.col("business_id").alias("id")).collect())],
+        "business_id string, business_map_id int",
+    )
+    a = encode_ratings(ratings, u_dict, b_dict).collect()
+    b = encode_ratings(ratings, u_dict, b_dict, heavy_u, heavy_b).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
