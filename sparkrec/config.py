@@ -35,40 +35,39 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _workspace_setting(spark: SparkSession) -> str:
+    root = _conf(spark, WORKSPACE_CONF)
+    if root:
+        return root.rstrip("/")
+    checkpoint = _conf(spark, CHECKPOINT_CONF)
+    if checkpoint:
+        return checkpoint.rstrip("/") + "/sparkrec"
+    if is_local(spark):
+        return os.path.join(tempfile.gettempdir(), "sparkrec-workspace")
+    raise RuntimeError(
+        "no shared folder for job state: set spark.checkpoint.dir or "
+        f"{WORKSPACE_CONF} to a location every executor can reach"
+    )
+
+
 def workspace_root(spark: SparkSession) -> str:
     """The folder under which jobs keep their stored state."""
-    root = _conf(spark, WORKSPACE_CONF)
-    if not root:
-        checkpoint = _conf(spark, CHECKPOINT_CONF)
-        if checkpoint:
-            root = checkpoint.rstrip("/") + "/sparkrec"
-        elif is_local(spark):
-            root = os.path.join(tempfile.gettempdir(), "sparkrec-workspace")
-        else:
-            raise RuntimeError(
-                "no shared folder for job state: set spark.checkpoint.dir or "
-                f"{WORKSPACE_CONF} to a location every executor can reach"
-            )
-    ensure_checkpoint_dir(spark, root)
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
-    """Give the context a checkpoint folder when none is configured.
-
-    An existing setting is always kept; ours is only a local-mode fallback.
+    root = _workspace_setting(spark)
+    ensure_checkpoint_dir(spark)
+    return root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a checkpoint folder when none is set.
+
+    ``spark.checkpoint.dir`` is used when configured; otherwise a folder under
+    the workspace (which on a cluster must itself be shared storage).
     """
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return
     configured = _conf(spark, CHECKPOINT_CONF)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return
-    if root is None:
-        root = workspace_root(spark)
-        return
-    sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
+    sc.setCheckpointDir(configured or _workspace_setting(spark) + "/checkpoints")
 
 
 def tables_key(tables_root: str) -> str:
