@@ -4,7 +4,8 @@ Dense codes are computed without a single-partition window and without
 collecting ids to the driver:
 
 1. every distinct id goes to one of ``buckets`` hash buckets (a pure function
-   of the id, so the result never depends on input partitioning);
+   of the id; the bucket count follows the number of ids, so the result never
+   depends on input partitioning or shuffle settings);
 2. within a bucket ids are numbered in sort order (one shuffle of the
    distinct ids, clustered by bucket);
 3. bucket sizes (one row per bucket, a bounded table) give each bucket an
@@ -18,7 +19,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrec.config import shuffle_partitions
 from sparkrec.functions.coercion import int_code
 
 
@@ -50,13 +50,16 @@ def counts_of(counts: DataFrame, key: str) -> DataFrame:
 
 
 # Ids numbered together in one sorted bucket (one task) at most.
-KEYS_PER_BUCKET = 2_000_000
+KEYS_PER_BUCKET = 1_000_000
 
 
 def bucket_count(keys: DataFrame) -> int:
-    """Buckets for dense numbering: the shuffle width, more for many ids."""
-    n_keys = keys.count()
-    return max(shuffle_partitions(keys.sparkSession), math.ceil(n_keys / KEYS_PER_BUCKET))
+    """Buckets for dense numbering, from the number of ids alone.
+
+    Depending on nothing but the id set, the codes come out the same under any
+    partitioning or shuffle setting (a replayed job gives the same codes).
+    """
+    return max(1, math.ceil(keys.count() / KEYS_PER_BUCKET))
 
 
 def dense_codes(keys: DataFrame, key: str, code: str, start: int = 0, buckets: int | None = None) -> DataFrame:

@@ -132,3 +132,16 @@ def test_salted_encoding_and_scoring_equal_plain_on_hot_business(spark, sf01):
     a = encode_ratings(ratings, u_dict, b_dict).collect()
     b = encode_ratings(ratings, u_dict, b_dict, heavy_u, heavy_b).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_dense_codes_ignore_shuffle_settings(spark):
+    values = [f"k{i}" for i in range(300)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = {r.id: r.code for r in dense_codes(_ids(spark, values, 2), "id", "code").collect()}
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = {r.id: r.code for r in dense_codes(_ids(spark, values, 5), "id", "code").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
