@@ -15,6 +15,7 @@ machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import tempfile
 
@@ -97,3 +98,25 @@ def checkpointed(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def recommended_settings(total_cores: int, input_bytes: int, shuffled_fraction: float = 0.1) -> dict[str, str]:
+    """Session settings sized for a cluster and an input size.
+
+    Scan splits of 256 MB; shuffle partitions so that the shuffled share of
+    the input (review jobs shuffle a few narrow columns) lands near 200 MB a
+    partition, and never fewer than two per core. Adaptive execution may
+    coalesce small partitions and split skewed join partitions on top of the
+    salting the jobs already do. Checkpoint files are removed once unused.
+    """
+    target = 200 * 1024 * 1024
+    shuffle = max(2 * total_cores, math.ceil(input_bytes * shuffled_fraction / target))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }

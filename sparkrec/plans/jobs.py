@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkrec import schemas
 from sparkrec.config import checkpointed
-from sparkrec.functions.hashing import multiset_digest
+from sparkrec.functions.hashing import multiset_digests
 from sparkrec.operators import als
 from sparkrec.operators.decode import decode_lists, pack_lists
 from sparkrec.operators.dictionary import counts_of, dense_codes, extend_dictionary, keyed_counts
@@ -120,15 +120,18 @@ def fingerprint(users: DataFrame, businesses: DataFrame, coded_ratings: DataFram
     """One row: dictionary and rating counts and an order-free digest.
 
     The digest depends only on the multisets of dictionary rows and of coded
-    rating rows (user code, business code, rating). Each part is one
-    distributed aggregate; only its three numbers reach the driver.
+    rating rows (user code, business code, rating). All three parts are
+    aggregated in one distributed job; only nine numbers reach the driver.
     """
     spark = users.sparkSession
-    parts = [
-        multiset_digest(users, ["user_id", "user_map_id"]).first(),
-        multiset_digest(businesses, ["business_id", "business_map_id"]).first(),
-        multiset_digest(coded_ratings, ["user_map_id", "business_map_id", "rating"]).first(),
-    ]
+    digests = multiset_digests(
+        {
+            "users": (users, ["user_id", "user_map_id"]),
+            "businesses": (businesses, ["business_id", "business_map_id"]),
+            "ratings": (coded_ratings, ["user_map_id", "business_map_id", "rating"]),
+        }
+    )
+    parts = [digests["users"], digests["businesses"], digests["ratings"]]
     text = "|".join(f"{p['rows']}:{p['sum1'] or 0}:{p['sum2'] or 0}" for p in parts)
     digest = hashlib.sha256(text.encode("ascii")).hexdigest()
     schema = "user_codes_count bigint, business_codes_count bigint, ratings_count bigint, digest string"

@@ -145,3 +145,13 @@ def test_dense_codes_ignore_shuffle_settings(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_recommended_settings_scale_with_input():
+    from sparkrec.config import recommended_settings
+
+    small = recommended_settings(8, 10 * 1024**2)
+    large = recommended_settings(8000, 100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) > 16000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
