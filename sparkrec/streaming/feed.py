@@ -144,18 +144,16 @@ class FeedPipeline:
         return u.unionByName(b)
 
     # ------------------------------------------------------------ running
-    def run(self, timeout_seconds: float | None = None) -> None:
-        """Process everything available now, then stop (restartable)."""
+    def _writer(self):
         reader = self.spark.readStream.schema(schemas.REVIEW_FEED)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         stream = reader.parquet(stream_source_path(self.spark, self.source))
-        query = (
-            stream.writeStream.foreachBatch(self._process)
-            .option("checkpointLocation", self.table("checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
+        return stream.writeStream.foreachBatch(self._process).option("checkpointLocation", self.table("checkpoint"))
+
+    def run(self, timeout_seconds: float | None = None) -> None:
+        """Process everything available now, then stop (restartable)."""
+        query = self._writer().trigger(availableNow=True).start()
         if timeout_seconds is None:
             query.awaitTermination()
         elif not query.awaitTermination(timeout_seconds):
@@ -164,6 +162,11 @@ class FeedPipeline:
         if query.exception() is not None:
             raise query.exception()
 
+    def start(self, interval: str = "1 minute"):
+        """Run continuously, one micro-batch per ``interval``; returns the
+        StreamingQuery (stop it to end; a later start resumes where it was)."""
+        return self._writer().trigger(processingTime=interval).start()
+
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.table(name)}/batch_id={batch_id}")
 

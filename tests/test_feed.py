@@ -221,3 +221,22 @@ def test_feed_unknown_ids_against_python(spark, request, root):
     for key, (n, first) in want.items():
         assert got[key][0] == n
         assert got[key][1].replace(tzinfo=None) == first.replace(tzinfo=None)
+
+
+def test_continuous_stream_picks_up_new_files(spark, scratch):
+    import datetime as dt
+
+    base = dt.datetime(2023, 2, 1, tzinfo=dt.timezone.utc)
+    src = tempfile.mkdtemp(dir=scratch)
+    state = tempfile.mkdtemp(dir=scratch)
+    _write_feed(src, [(10, base, '{"user_id":"a","business_id":"b","stars":5}')], "part-0.parquet")
+    pipeline = FeedPipeline(spark, src, state)
+    query = pipeline.start("1 second")
+    try:
+        query.processAllAvailable()
+        _write_feed(src, [(11, base, '{"user_id":"c","business_id":"d","stars":"2"}'), (12, base, "")], "part-1.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.feed_id for r in pipeline.ratings().collect()) == [10, 11]
+    assert [(r.feed_id, r.reason) for r in pipeline.quarantine().collect()] == [(12, "empty")]
