@@ -19,6 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkrec.config import checkpointed
 from sparkrec.functions.coercion import int_code
 
 
@@ -67,6 +68,10 @@ def dense_codes(keys: DataFrame, key: str, code: str, start: int = 0, buckets: i
 
     Fails the job when a code would not fit a 32-bit signed integer.
     """
+    if buckets is None:
+        # The id set is read three times (size, numbering, bucket offsets):
+        # materialise it once instead of recomputing a distinct over the input.
+        keys = checkpointed(keys)
     n = buckets or bucket_count(keys)
     bucketed = keys.select(key, F.pmod(F.xxhash64(key), F.lit(n)).alias("_bucket"))
     # One partition per bucket, so the numbering window needs no other shuffle.
