@@ -79,7 +79,11 @@ def save_factors(user_factors: DataFrame, item_factors: DataFrame, path: str, ra
     write raises and leaves the old content in place.
     """
     spark = user_factors.sparkSession
-    rank = rank if rank is not None else factor_rank(user_factors)
+    if rank is None:
+        rank = factor_rank(user_factors)
+        item_rank = factor_rank(item_factors)
+        if item_rank != rank:
+            raise ValueError(f"user factors have rank {rank} but item factors rank {item_rank}")
     staged = files.staging_path(path)
     spark.createDataFrame([(_metadata(spark, rank),)], "value string").coalesce(1).write.text(f"{staged}/metadata")
     _factor_table(user_factors).write.parquet(f"{staged}/userFactors")

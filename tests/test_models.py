@@ -203,3 +203,10 @@ def test_als_fit_query_solves_the_user_side(spark, sf001):
     stars = np.array([r["stars"] for r in reviews])
     pred = np.array([users[r["user_id"]] @ items[r["business_id"]] for r in reviews])
     assert np.sqrt(np.mean((pred - stars) ** 2)) < np.sqrt(np.mean((stars.mean() - stars) ** 2))
+
+
+def test_factor_tables_of_different_rank_are_rejected(spark, scratch):
+    uf = spark.createDataFrame([(0, [1.0, 2.0])], "id bigint, features array<float>")
+    itf = spark.createDataFrame([(0, [1.0, 2.0, 3.0])], "id bigint, features array<float>")
+    with pytest.raises(ValueError, match="rank"):
+        model_store.save_factors(uf, itf, f"{scratch}/mixed_rank_model")
