@@ -1,7 +1,8 @@
 """Expected results in SQL (DuckDB dialect) for the queries whose answer is unique.
 
 Each constant is written over the input tables registered as views under their
-table names (reviews, user_codes, business_codes, user_factors, item_factors)
+table names (reviews, review_feed, user_codes, business_codes, user_factors,
+item_factors)
 and is used by the tests to check the Spark queries of the same name. Queries
 whose result is not unique (random splits, open code assignments, top-k lists
 with tied scores, trained models) have no SQL here.
@@ -118,3 +119,72 @@ SELECT 'user' AS side, id, features FROM user_factors
 UNION ALL
 SELECT 'item' AS side, id, features FROM item_factors
 """
+
+# Feed payloads: strictly valid JSON that is an object or a non-empty array of
+# objects; each field kept only when its JSON type is the expected one.
+_FEED_RECORDS = r"""
+WITH docs AS (
+    SELECT feed_id, received_at, payload, json_type(payload) AS t
+    FROM review_feed
+    WHERE payload IS NOT NULL AND NOT regexp_full_match(payload, '\s*') AND json_valid(payload)),
+elements AS (
+    SELECT feed_id, received_at, payload, 0 AS record_index, payload::JSON AS rec FROM docs WHERE t = 'OBJECT'
+    UNION ALL
+    SELECT feed_id, received_at, payload, i AS record_index, json_extract(payload, '$[' || i || ']') AS rec
+    FROM docs, range(CAST(json_array_length(payload) AS BIGINT)) r(i)
+    WHERE t = 'ARRAY'
+      AND json_array_length(payload) > 0
+      AND NOT list_contains(
+          list_transform(CAST(json_extract(payload, '$[*]') AS JSON[]), lambda e: json_type(e) = 'OBJECT'), false)),
+records AS (
+    SELECT feed_id, received_at, payload, CAST(record_index AS INTEGER) AS record_index,
+           CASE WHEN json_type(rec, '$.review_id') = 'VARCHAR' THEN json_extract_string(rec, '$.review_id') END AS review_id,
+           CASE WHEN json_type(rec, '$.user_id') = 'VARCHAR' THEN json_extract_string(rec, '$.user_id') END AS user_id,
+           CASE WHEN json_type(rec, '$.business_id') = 'VARCHAR' THEN json_extract_string(rec, '$.business_id') END AS business_id,
+           CASE WHEN json_type(rec, '$.stars') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(rec, '$.stars') AS DOUBLE)
+                WHEN json_type(rec, '$.stars') = 'VARCHAR'
+                     AND regexp_full_match(regexp_replace(json_extract_string(rec, '$.stars'), '^\s+|\s+$', '', 'g'),
+                                           '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                THEN CAST(regexp_replace(json_extract_string(rec, '$.stars'), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS stars,
+           CASE WHEN json_type(rec, '$.useful') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(rec, '$.useful') AS BIGINT) END AS useful,
+           CASE WHEN json_type(rec, '$.funny') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(rec, '$.funny') AS BIGINT) END AS funny,
+           CASE WHEN json_type(rec, '$.cool') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(rec, '$.cool') AS BIGINT) END AS cool,
+           CASE WHEN json_type(rec, '$.text') = 'VARCHAR' THEN json_extract_string(rec, '$.text') END AS text,
+           CASE WHEN json_type(rec, '$.date') = 'VARCHAR' THEN json_extract_string(rec, '$.date') END AS date
+    FROM elements),
+judged AS (
+    SELECT *,
+           CASE WHEN user_id IS NULL OR user_id = '' OR business_id IS NULL OR business_id = '' THEN 'missing_id'
+                WHEN stars IS NULL OR stars <> floor(stars) OR stars < 1 OR stars > 5 THEN 'bad_stars' END AS reason
+    FROM records)
+"""
+
+REVIEW_JSON_SCAN = (
+    _FEED_RECORDS
+    + """
+SELECT feed_id, record_index, review_id, user_id, business_id, stars, useful, funny, cool, text, date
+FROM records
+"""
+)
+
+FEED_STREAM_QUARANTINE = (
+    _FEED_RECORDS
+    + r"""
+SELECT feed_id, CAST(NULL AS INTEGER) AS record_index,
+       CASE WHEN payload IS NULL OR regexp_full_match(payload, '\s*') THEN 'empty' ELSE 'malformed' END AS reason,
+       payload
+FROM review_feed
+WHERE feed_id NOT IN (SELECT feed_id FROM records)
+UNION ALL
+SELECT feed_id, record_index, reason, payload FROM judged WHERE reason IS NOT NULL
+"""
+)
+
+FEED_APPEND_REVIEWS = (
+    _FEED_RECORDS
+    + """
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date FROM reviews
+UNION ALL
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date FROM judged WHERE reason IS NULL
+"""
+)

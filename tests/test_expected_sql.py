@@ -37,6 +37,9 @@ CASES = [
     ("unscored_reviews", q.unscored_reviews, ref.UNSCORED_REVIEWS),
     ("model_staleness_check", q.model_staleness_check, ref.MODEL_STALENESS_CHECK),
     ("model_save_load", q.model_save_load, ref.MODEL_SAVE_LOAD),
+    ("review_json_scan", q.review_json_scan, ref.REVIEW_JSON_SCAN),
+    ("feed_stream_quarantine", q.feed_stream_quarantine, ref.FEED_STREAM_QUARANTINE),
+    ("feed_append_reviews", q.feed_append_reviews, ref.FEED_APPEND_REVIEWS),
 ]
 
 
