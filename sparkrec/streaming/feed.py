@@ -32,6 +32,8 @@ from sparkrec.operators.dictionary import dense_codes
 from sparkrec.sources import files
 from sparkrec.sources.review_json import DOC_OK, classify_documents, explode_records
 
+MAX_FILES_PER_TRIGGER = 1000
+
 MISSING_ID = "missing_id"
 BAD_STARS = "bad_stars"
 
@@ -105,7 +107,9 @@ class FeedPipeline:
     users: DataFrame | None = None
     businesses: DataFrame | None = None
     review_folder: str | None = None
-    max_files_per_trigger: int | None = None
+    # Bounds a micro-batch (and so the ids one batch looks up), also when a
+    # restart finds a large backlog.
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
     _stored_tops: dict | None = field(default=None, init=False, repr=False)
 
     # ------------------------------------------------------------ tables

@@ -240,3 +240,20 @@ def test_continuous_stream_picks_up_new_files(spark, scratch):
         query.stop()
     assert sorted(r.feed_id for r in pipeline.ratings().collect()) == [10, 11]
     assert [(r.feed_id, r.reason) for r in pipeline.quarantine().collect()] == [(12, "empty")]
+
+
+def test_backlog_is_split_into_bounded_batches(spark, scratch):
+    import datetime as dt
+
+    base = dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc)
+    src = tempfile.mkdtemp(dir=scratch)
+    state = tempfile.mkdtemp(dir=scratch)
+    for n in range(3):
+        _write_feed(src, [(100 + n, base, f'{{"user_id":"n{n}","business_id":"b","stars":4}}')], f"part-{n}.parquet")
+    users = spark.createDataFrame([("u", 7)], "user_id string, user_map_id int")
+    businesses = spark.createDataFrame([("b", 0)], "business_id string, business_map_id int")
+    pipeline = FeedPipeline(spark, src, state, users=users, businesses=businesses, max_files_per_trigger=1)
+    pipeline.run()
+    assert pipeline.ratings().select("batch_id").distinct().count() == 3
+    codes = sorted(r.code for r in pipeline.new_codes().collect())
+    assert codes == [8, 9, 10]
