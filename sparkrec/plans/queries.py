@@ -23,6 +23,7 @@ from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split, repeatable_split
 from sparkrec.plans import jobs
 from sparkrec.sources import files, model_store, tables
+from sparkrec.sources.coded_ratings import read_coded_ratings
 from sparkrec.sources.jdbc import DEFAULT_URL, write_table
 from sparkrec.sources.review_json import parse_review_payloads, write_json, write_parquet
 from sparkrec.streaming.feed import FeedPipeline, split_feed, unknown_feed_ids
@@ -138,8 +139,10 @@ def recommend_job(spark: SparkSession, tables_root: str) -> DataFrame:
 def train_and_rank_job(spark: SparkSession, tables_root: str) -> DataFrame:
     """Always retrain by grid search, save the winner, rank both ways on codes."""
     state = state_dir(spark, tables_root, "train_and_rank_job")
-    coded = jobs.prepare_ratings(_review_ratings(spark, tables_root), f"{state}/prepared")
-    return jobs.train_and_rank(coded.ratings, state).select(
+    jobs.prepare_ratings(_review_ratings(spark, tables_root), f"{state}/prepared")
+    # Training reads the stored coded ratings back, strictly coerced.
+    ratings = read_coded_ratings(spark, f"{state}/prepared/ratings")
+    return jobs.train_and_rank(ratings, state).select(
         "direction",
         F.col("owner_code").cast("int"),
         F.col("pos").cast("int"),

@@ -210,3 +210,28 @@ def test_factor_tables_of_different_rank_are_rejected(spark, scratch):
     itf = spark.createDataFrame([(0, [1.0, 2.0, 3.0])], "id bigint, features array<float>")
     with pytest.raises(ValueError, match="rank"):
         model_store.save_factors(uf, itf, f"{scratch}/mixed_rank_model")
+
+
+def test_stored_ratings_read_back_strictly(spark, sf001, scratch):
+    from sparkrec.sources.coded_ratings import read_coded_ratings
+
+    reviews = spark.read.parquet(os.path.join(sf001, "reviews.parquet")).select("user_id", "business_id", "stars")
+    out = f"{scratch}/prepared_for_reading"
+    coded = jobs.prepare_ratings(reviews, out)
+    back = sorted(map(tuple, read_coded_ratings(spark, f"{out}/ratings").collect()))
+    assert back == sorted(map(tuple, coded.ratings.select("user_map_id", "business_map_id", "rating").collect()))
+    # Made-up stored rows, each with one bad value.
+    for line, column in [
+        ('{"user_map_id": 1.5, "business_map_id": 2, "rating": 4.0}', "user_map_id"),
+        ('{"user_map_id": 3000000000, "business_map_id": 2, "rating": 4.0}', "user_map_id"),
+        ('{"user_map_id": "x", "business_map_id": 2, "rating": 4.0}', "user_map_id"),
+        ('{"user_map_id": 1, "business_map_id": null, "rating": 4.0}', "business_map_id"),
+        ('{"user_map_id": 1, "business_map_id": 2, "rating": "NaN"}', "rating"),
+        ('{"user_map_id": 1, "business_map_id": 2}', "rating"),
+    ]:
+        folder = f"{scratch}/bad_ratings_{abs(hash(line))}"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/part.json", "w") as fh:
+            fh.write('{"user_map_id": 0, "business_map_id": 0, "rating": 3.0}\n' + line + "\n")
+        with pytest.raises(Exception, match=column):
+            read_coded_ratings(spark, folder).collect()
