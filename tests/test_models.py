@@ -235,3 +235,26 @@ def test_stored_ratings_read_back_strictly(spark, sf001, scratch):
             fh.write('{"user_map_id": 0, "business_map_id": 0, "rating": 3.0}\n' + line + "\n")
         with pytest.raises(Exception, match=column):
             read_coded_ratings(spark, folder).collect()
+
+
+def test_load_or_train_retrains_when_inputs_change(spark, scratch):
+    # Made-up reviews, stored dictionaries that miss some ids, and stored factors.
+    rows = [("ua", "bw", 5.0), ("ua", "bx", 3.0), ("ub", "bw", 4.0), ("ub", "by", 1.0), ("uc", "bx", 2.0), ("uc", "bz", 5.0)] * 3
+    reviews = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    users = spark.createDataFrame([("ua", 0), ("ub", 1)], "user_id string, user_map_id int")
+    businesses = spark.createDataFrame([("bw", 0), ("bx", 1)], "business_id string, business_map_id int")
+    uf = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "id bigint, features array<float>")
+    itf = spark.createDataFrame([(0, [5.0, 4.0]), (1, [3.0, 2.0])], "id bigint, features array<float>")
+    state = f"{scratch}/load_or_train_change"
+
+    def run(df):
+        return jobs.load_or_train(spark, df, users, businesses, uf, itf, state, ranks=(2,), reg_params=(0.1,))
+
+    first = run(reviews)
+    assert (first.decision, first.unknown_users, first.unknown_businesses) == ("trained", 1, 2)
+    assert run(reviews).decision == "reused"
+    changed = reviews.union(spark.createDataFrame([("ua", "by", 2.0)], reviews.schema))
+    assert run(changed).decision == "trained"
+    assert run(changed).decision == "reused"
+    covered = reviews.filter("user_id != 'uc' AND business_id IN ('bw', 'bx')")
+    assert run(covered).decision == "reused"
