@@ -258,3 +258,10 @@ def test_load_or_train_retrains_when_inputs_change(spark, scratch):
     assert run(changed).decision == "reused"
     covered = reviews.filter("user_id != 'uc' AND business_id IN ('bw', 'bx')")
     assert run(covered).decision == "reused"
+
+
+def test_empty_training_part_is_a_clear_error(spark):
+    empty = spark.createDataFrame([], "user_map_id int, business_map_id int, rating float")
+    test = spark.createDataFrame([(0, 0, 4.0)], "user_map_id int, business_map_id int, rating float")
+    with pytest.raises(ValueError, match="training part holds no rating rows"):
+        als.grid_search(empty, test, ranks=(2,), reg_params=(0.1,))
