@@ -78,8 +78,14 @@ def tables_key(tables_root: str) -> str:
 
 
 def state_dir(spark: SparkSession, tables_root: str, job: str) -> str:
-    """The stored-state folder of one job over one set of input tables."""
-    return f"{workspace_root(spark)}/{tables_key(tables_root)}/{job}"
+    """The stored-state folder of one job over one set of input tables.
+
+    State is kept per library version: restarts of the same code resume it,
+    while a new version (whose parsing or coding may differ) starts afresh.
+    """
+    from sparkrec import __version__
+
+    return f"{workspace_root(spark)}/v{__version__}/{tables_key(tables_root)}/{job}"
 
 
 def default_parallelism(spark: SparkSession) -> int:
