@@ -25,7 +25,7 @@ from sparkrec.plans import jobs
 from sparkrec.sources import files, model_store, tables
 from sparkrec.sources.coded_ratings import read_coded_ratings
 from sparkrec.sources.jdbc import DEFAULT_URL, write_table
-from sparkrec.sources.review_json import parse_review_payloads, write_json, write_parquet
+from sparkrec.sources.review_json import parse_review_payloads, write_json, write_parquet_after_success
 from sparkrec.streaming.feed import FeedPipeline, split_feed, unknown_feed_ids
 
 # ------------------------------------------------------------------ sources
@@ -78,7 +78,7 @@ def business_dictionary(spark: SparkSession, tables_root: str) -> DataFrame:
 def _extended(spark: SparkSession, tables_root: str, key: str, code: str, stored: DataFrame, job: str) -> DataFrame:
     keys = distinct_keys(tables.reviews(spark, tables_root, [key]), key)
     path = f"{state_dir(spark, tables_root, job)}/dictionary"
-    write_parquet(extend_dictionary(stored, keys, key, code), path)
+    write_parquet_after_success(extend_dictionary(stored, keys, key, code), path)
     return spark.read.parquet(path)
 
 

@@ -1,8 +1,8 @@
 """Small file-system helpers on the Hadoop FileSystem of the session.
 
-They work for any URI the cluster can read (HDFS, object stores, local), and
-are used to replace a stored folder only after its new content is complete.
-Only folders that a job has just written itself are ever removed.
+They work for any URI the cluster can read (HDFS, object stores, local).
+Stored outputs are replaced with Spark's overwrite mode; the only folders
+removed here are staging folders that the same run created.
 """
 
 from __future__ import annotations
@@ -37,38 +37,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def staging_path(target: str) -> str:
-    """A fresh sibling folder to write into before replacing ``target``."""
+    """A fresh sibling folder, created by the caller in this run, to write a
+    result into before it replaces ``target``."""
     target = target.rstrip("/")
     return f"{target}.__staging-{uuid.uuid4().hex[:12]}"
 
 
-def replace_with(spark: SparkSession, staged: str, target: str) -> None:
-    """Move a completely written ``staged`` folder to ``target``.
-
-    The old target is first moved aside and removed only after the new
-    content is in place; both it and ``staged`` were written by this library.
-    """
-    fs, jstaged = _fs_and_path(spark, staged)
-    _, jtarget = _fs_and_path(spark, target)
-    retired = None
-    if fs.exists(jtarget):
-        _, retired = _fs_and_path(spark, staging_path(target) + "-retired")
-        if not fs.rename(jtarget, retired):
-            raise OSError(f"could not move {target} aside")
-    else:
-        parent = jtarget.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-    if not fs.rename(jstaged, jtarget):
-        if retired is not None:
-            fs.rename(retired, jtarget)
-        raise OSError(f"could not move {staged} to {target}")
-    if retired is not None:
-        fs.delete(retired, True)
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
+    """Remove a staging folder that this run created itself."""
     fs, jpath = _fs_and_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
@@ -76,9 +52,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text document as a single-file folder, replacing it."""
-    staged = staging_path(path)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(staged)
-    replace_with(spark, staged, path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

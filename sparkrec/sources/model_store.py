@@ -75,8 +75,7 @@ def _metadata(spark: SparkSession, rank: int) -> str:
 def save_factors(user_factors: DataFrame, item_factors: DataFrame, path: str, rank: int | None = None) -> None:
     """Store two factor tables as one model at ``path``, replacing what is there.
 
-    The new model is written completely beside the target first; a failed
-    write raises and leaves the old content in place.
+    The ranks are checked before anything is written; a failed write raises.
     """
     spark = user_factors.sparkSession
     if rank is None:
@@ -84,19 +83,16 @@ def save_factors(user_factors: DataFrame, item_factors: DataFrame, path: str, ra
         item_rank = factor_rank(item_factors)
         if item_rank != rank:
             raise ValueError(f"user factors have rank {rank} but item factors rank {item_rank}")
-    staged = files.staging_path(path)
-    spark.createDataFrame([(_metadata(spark, rank),)], "value string").coalesce(1).write.text(f"{staged}/metadata")
-    _factor_table(user_factors).write.parquet(f"{staged}/userFactors")
-    _factor_table(item_factors).write.parquet(f"{staged}/itemFactors")
-    files.replace_with(spark, staged, path)
+    spark.createDataFrame([(_metadata(spark, rank),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path}/metadata"
+    )
+    _factor_table(user_factors).write.mode("overwrite").parquet(f"{path}/userFactors")
+    _factor_table(item_factors).write.mode("overwrite").parquet(f"{path}/itemFactors")
 
 
 def save_model(model: ALSModel, path: str) -> None:
     """Store a fitted model at ``path``, replacing what is there."""
-    spark = model.userFactors.sparkSession
-    staged = files.staging_path(path)
-    model.write().save(staged)
-    files.replace_with(spark, staged, path)
+    model.write().overwrite().save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> ALSModel:

@@ -88,16 +88,24 @@ def read_review_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a JSON folder, replacing the old one only after success."""
-    spark = df.sparkSession
-    staged = files.staging_path(path)
-    df.write.json(staged)
-    files.replace_with(spark, staged, path)
+    """Write ``df`` as a JSON folder, replacing the old one."""
+    df.write.mode("overwrite").json(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a Parquet folder, replacing the old one only after success."""
+    """Write ``df`` as a Parquet folder, replacing the old one."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def write_parquet_after_success(df: DataFrame, path: str) -> None:
+    """Replace the Parquet folder at ``path`` only once ``df`` is fully computed.
+
+    ``df`` (whose checks may fail the job) is first written to a staging
+    folder created by this run; only then is the target overwritten from it,
+    and the staging folder removed. A failure leaves the old content as it was.
+    """
     spark = df.sparkSession
     staged = files.staging_path(path)
     df.write.parquet(staged)
-    files.replace_with(spark, staged, path)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    files.remove_own(spark, staged)

@@ -155,3 +155,15 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(large["spark.sql.shuffle.partitions"]) > 16000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_failed_replacement_keeps_the_old_content(spark, scratch):
+    from sparkrec.sources.review_json import write_parquet_after_success
+
+    target = f"{scratch}/kept_dictionary"
+    good = spark.createDataFrame([("a", 0), ("b", 1)], "k string, c int")
+    write_parquet_after_success(good, target)
+    bad = good.withColumn("c", int_code(F.col("c") - F.lit(5), "c"))
+    with pytest.raises(Exception, match="negative"):
+        write_parquet_after_success(bad, target)
+    assert sorted(map(tuple, spark.read.parquet(target).collect())) == [("a", 0), ("b", 1)]
