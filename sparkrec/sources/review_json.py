@@ -106,6 +106,8 @@ def write_parquet_after_success(df: DataFrame, path: str) -> None:
     """
     spark = df.sparkSession
     staged = files.staging_path(path)
-    df.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    files.remove_own(spark, staged)
+    try:
+        df.write.parquet(staged)
+        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    finally:
+        files.remove_own(spark, staged)

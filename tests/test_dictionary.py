@@ -167,3 +167,4 @@ def test_failed_replacement_keeps_the_old_content(spark, scratch):
     with pytest.raises(Exception, match="negative"):
         write_parquet_after_success(bad, target)
     assert sorted(map(tuple, spark.read.parquet(target).collect())) == [("a", 0), ("b", 1)]
+    assert not [n for n in os.listdir(scratch) if n.startswith("kept_dictionary.__staging")]
