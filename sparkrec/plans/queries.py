@@ -177,23 +177,36 @@ def model_fingerprint(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def model_staleness_check(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Review ids against the stored dictionaries: unknown, retired, stale."""
+    """Review ids against the stored dictionaries: unknown, retired, stale.
+
+    One pass: distinct (kind, id) pairs of the reviews, full-outer-joined with
+    the dictionary ids of the same kind, counted per kind.
+    """
     reviews = tables.reviews(spark, tables_root, ["user_id", "business_id"])
-    counts = {}
-    for kind, key, stored in (
-        ("users", "user_id", tables.user_codes(spark, tables_root)),
-        ("businesses", "business_id", tables.business_codes(spark, tables_root)),
-    ):
-        seen = reviews.select(key).distinct().withColumn("_in_reviews", F.lit(True))
-        known = stored.select(key).withColumn("_in_dictionary", F.lit(True))
-        both = seen.join(known, key, "full_outer")
-        row = both.agg(
+    seen = keyed_counts(reviews, ["user_id", "business_id"]).select("kind", "id", F.lit(True).alias("_in_reviews"))
+    known = (
+        tables.user_codes(spark, tables_root)
+        .select(F.lit("user_id").alias("kind"), F.col("user_id").alias("id"))
+        .unionByName(
+            tables.business_codes(spark, tables_root).select(
+                F.lit("business_id").alias("kind"), F.col("business_id").alias("id")
+            )
+        )
+        .withColumn("_in_dictionary", F.lit(True))
+    )
+    per_kind = (
+        seen.join(known, ["kind", "id"], "full_outer")
+        .groupBy("kind")
+        .agg(
             F.count(F.when(F.col("_in_reviews"), 1)).alias("in_reviews"),
             F.count(F.when(F.col("_in_reviews") & F.col("_in_dictionary").isNull(), 1)).alias("unknown"),
             F.count(F.when(F.col("_in_dictionary") & F.col("_in_reviews").isNull(), 1)).alias("retired"),
-        ).first()
-        counts[kind] = row
-    u, b = counts["users"], counts["businesses"]
+        )
+        .collect()
+    )
+    zero = {"in_reviews": 0, "unknown": 0, "retired": 0}
+    found = {r["kind"]: r.asDict() for r in per_kind}
+    u, b = found.get("user_id", zero), found.get("business_id", zero)
     schema = (
         "users_in_reviews bigint, unknown_users bigint, retired_users bigint, businesses_in_reviews bigint, "
         "unknown_businesses bigint, retired_businesses bigint, stale boolean"
@@ -239,16 +252,11 @@ def predict_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
 def _scored_reviews(spark: SparkSession, tables_root: str) -> DataFrame:
     reviews = tables.reviews(spark, tables_root, ["review_id", "user_id", "business_id", "stars"])
     users, businesses, uf, itf = _stored_inputs(spark, tables_root)
-    counts = keyed_counts(reviews, ["user_id", "business_id"])
-    return score_reviews(
-        reviews,
-        users,
-        businesses,
-        uf,
-        itf,
-        user_heavy=heavy_keys(counts_of(counts, "user_id"), "user_id"),
-        business_heavy=heavy_keys(counts_of(counts, "business_id"), "business_id"),
-    )
+    counts = keyed_counts(reviews, ["user_id", "business_id"]).persist()
+    user_heavy = heavy_keys(counts_of(counts, "user_id"), "user_id")
+    business_heavy = heavy_keys(counts_of(counts, "business_id"), "business_id")
+    counts.unpersist()
+    return score_reviews(reviews, users, businesses, uf, itf, user_heavy=user_heavy, business_heavy=business_heavy)
 
 
 def holdout_rmse(spark: SparkSession, tables_root: str) -> DataFrame:
