@@ -245,10 +245,20 @@ class ModelChoice:
 
 
 def unknown_ids(reviews: DataFrame, users: DataFrame, businesses: DataFrame) -> tuple[int, int]:
-    """Distinct review ids absent from the dictionaries (exact match)."""
-    u = reviews.select("user_id").distinct().join(users.select("user_id"), "user_id", "left_anti")
-    b = reviews.select("business_id").distinct().join(businesses.select("business_id"), "business_id", "left_anti")
-    return u.count(), b.count()
+    """Distinct review ids absent from the dictionaries (exact match).
+
+    One pass over the reviews: distinct (kind, id) pairs anti-joined with the
+    dictionary ids of the same kind, counted per kind.
+    """
+    seen = keyed_counts(reviews, ["user_id", "business_id"]).select("kind", "id")
+    known = users.select(F.lit("user_id").alias("kind"), F.col("user_id").alias("id")).unionByName(
+        businesses.select(F.lit("business_id").alias("kind"), F.col("business_id").alias("id"))
+    )
+    counts = {
+        r["kind"]: r["n"]
+        for r in seen.join(known, ["kind", "id"], "left_anti").groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    return int(counts.get("user_id", 0)), int(counts.get("business_id", 0))
 
 
 def load_or_train(
