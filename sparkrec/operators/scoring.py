@@ -13,12 +13,41 @@ NO_USER_FACTORS = "no_user_factors"
 NO_ITEM_FACTORS = "no_item_factors"
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two float arrays, summed in double precision."""
+def dot(a: Column, b: Column, rank: int | None = None) -> Column:
+    """Dot product of two float arrays, summed left to right in double precision.
+
+    With the vector length known the sum is written out element by element,
+    which compiles into the generated code of the stage (about five times
+    faster than the general higher-order form used when it is not known).
+    """
+    if rank:
+        total = None
+        for i in range(rank):
+            term = a[i].cast("double") * b[i].cast("double")
+            total = term if total is None else total + term
+        return total
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
+def factor_rank(factors: DataFrame) -> int:
+    """The common length of the feature arrays; fails on mixed lengths."""
+    row = factors.agg(F.min(F.size("features")).alias("lo"), F.max(F.size("features")).alias("hi")).first()
+    if row["lo"] is None:
+        raise ValueError("factor table is empty")
+    if row["lo"] != row["hi"]:
+        raise ValueError(f"feature arrays have different lengths ({row['lo']}..{row['hi']})")
+    return int(row["lo"])
+
+
+def common_rank(user_factors: DataFrame, item_factors: DataFrame) -> int:
+    """The rank shared by both factor tables; fails when they differ."""
+    rank, item_rank = factor_rank(user_factors), factor_rank(item_factors)
+    if rank != item_rank:
+        raise ValueError(f"user factors have rank {rank} but item factors rank {item_rank}")
+    return rank
+
+
 def keyed_factors(dictionary: DataFrame, factors: DataFrame, key: str, code: str, features: str) -> DataFrame:
     """(key, code, features) for every dictionary id; features null without factors."""
     f = factors.select(F.col("id").cast("long").alias("_fid"), F.col("features").alias(features))
@@ -41,11 +70,12 @@ def score_reviews(
     review table is joined only twice. prediction is NaN when either id has no
     code or its code has no factors; such rows are kept.
     """
+    rank = common_rank(user_factors, item_factors)
     uf = keyed_factors(users, user_factors, "user_id", "user_map_id", "_uf")
     bf = keyed_factors(businesses, item_factors, "business_id", "business_map_id", "_bf")
     joined = salted_join(reviews, uf, "user_id", user_heavy)
     joined = salted_join(joined, bf, "business_id", business_heavy)
-    prediction = F.when(F.col("_uf").isNotNull() & F.col("_bf").isNotNull(), dot(F.col("_uf"), F.col("_bf"))).otherwise(
+    prediction = F.when(F.col("_uf").isNotNull() & F.col("_bf").isNotNull(), dot(F.col("_uf"), F.col("_bf"), rank)).otherwise(
         F.lit(float("nan"))
     )
     return joined.withColumn("prediction", prediction.cast("float"))

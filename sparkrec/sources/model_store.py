@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.functions.coercion import int_code
+from sparkrec.operators.scoring import common_rank
 from sparkrec.sources import files
 
 USER_COL = "user"
@@ -41,16 +42,6 @@ def _factor_table(factors: DataFrame) -> DataFrame:
     return factors.select(int_code(F.col("id"), "factor id").alias("id"), F.col("features").cast("array<float>"))
 
 
-def factor_rank(factors: DataFrame) -> int:
-    """The common length of the feature arrays; fails on mixed lengths."""
-    row = factors.agg(F.min(F.size("features")).alias("lo"), F.max(F.size("features")).alias("hi")).first()
-    if row["lo"] is None:
-        raise ValueError("factor table is empty")
-    if row["lo"] != row["hi"]:
-        raise ValueError(f"feature arrays have different lengths ({row['lo']}..{row['hi']})")
-    return int(row["lo"])
-
-
 def _metadata(spark: SparkSession, rank: int) -> str:
     params = {"userCol": USER_COL, "itemCol": ITEM_COL, "coldStartStrategy": "nan", "blockSize": 4096}
     return json.dumps(
@@ -79,10 +70,7 @@ def save_factors(user_factors: DataFrame, item_factors: DataFrame, path: str, ra
     """
     spark = user_factors.sparkSession
     if rank is None:
-        rank = factor_rank(user_factors)
-        item_rank = factor_rank(item_factors)
-        if item_rank != rank:
-            raise ValueError(f"user factors have rank {rank} but item factors rank {item_rank}")
+        rank = common_rank(user_factors, item_factors)
     spark.createDataFrame([(_metadata(spark, rank),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{path}/metadata"
     )
