@@ -38,10 +38,12 @@ def review_json_scan(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def review_projection(spark: SparkSession, tables_root: str) -> DataFrame:
+    """User, business and stars of every review, repeats kept."""
     return project_reviews(tables.reviews(spark, tables_root, ["user_id", "business_id", "stars"]))
 
 
 def typed_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Every review as (user_id, business_id, rating FLOAT); a bad value fails the job."""
     return type_ratings(tables.reviews(spark, tables_root, ["user_id", "business_id", "stars"]))
 
 
@@ -49,10 +51,12 @@ def typed_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def distinct_users(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The exact set of user ids in the reviews."""
     return distinct_keys(tables.reviews(spark, tables_root, ["user_id"]), "user_id")
 
 
 def distinct_businesses(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The exact set of business ids in the reviews."""
     return distinct_keys(tables.reviews(spark, tables_root, ["business_id"]), "business_id")
 
 
@@ -270,6 +274,7 @@ def unscored_reviews(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def top_items_per_user(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Ten best business codes per user code of the stored model, best first."""
     model = _stored_model(spark, tables_root, "top_items_per_user")
     return jobs.top_k_flat(model, jobs.USERS, jobs.K).select(
         F.col("owner_code").alias("user_code"), "pos", F.col("target_code").alias("business_code"), "score"
@@ -277,6 +282,7 @@ def top_items_per_user(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def top_users_per_item(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Ten best user codes per business code of the stored model, best first."""
     model = _stored_model(spark, tables_root, "top_users_per_item")
     return jobs.top_k_flat(model, jobs.ITEMS, jobs.K).select(
         F.col("owner_code").alias("business_code"), "pos", F.col("target_code").alias("user_code"), "score"
@@ -284,12 +290,14 @@ def top_users_per_item(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def decode_user_lists(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Ten best businesses per user of the stored model, with original ids, flat."""
     model = _stored_model(spark, tables_root, "decode_user_lists")
     users, businesses, _, _ = _stored_inputs(spark, tables_root)
     return jobs.decoded_user_lists(model, users, businesses)
 
 
 def decode_item_lists(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Ten best users per business of the stored model, with original ids, flat."""
     model = _stored_model(spark, tables_root, "decode_item_lists")
     users, businesses, _, _ = _stored_inputs(spark, tables_root)
     return jobs.decoded_item_lists(model, users, businesses)
