@@ -54,19 +54,31 @@ def counts_of(counts: DataFrame, key: str) -> DataFrame:
 KEYS_PER_BUCKET = 1_000_000
 
 
-def bucket_count(keys: DataFrame) -> int:
-    """Buckets for dense numbering, from the number of ids alone.
+def buckets_for(n_keys: int) -> int:
+    """Buckets for dense numbering of ``n_keys`` ids.
 
     Depending on nothing but the id set, the codes come out the same under any
     partitioning or shuffle setting (a replayed job gives the same codes).
     """
-    return max(1, math.ceil(keys.count() / KEYS_PER_BUCKET))
+    return max(1, math.ceil(n_keys / KEYS_PER_BUCKET))
+
+
+def bucket_count(keys: DataFrame) -> int:
+    return buckets_for(keys.count())
+
+
+def ids_per_kind(counts: DataFrame) -> dict[str, int]:
+    """Distinct ids per key column of a ``keyed_counts`` table (one small job)."""
+    return {r["kind"]: int(r["n"]) for r in counts.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def dense_codes(keys: DataFrame, key: str, code: str, start: int = 0, buckets: int | None = None) -> DataFrame:
     """Give each row of ``keys`` (distinct values) a code in start..start+n-1.
 
-    Fails the job when a code would not fit a 32-bit signed integer.
+    Pass ``buckets`` (see ``buckets_for``) when the number of ids is known and
+    ``keys`` is cheap to read twice; otherwise the ids are materialised and
+    counted first. Fails the job when a code would not fit a 32-bit signed
+    integer.
     """
     if buckets is None:
         # The id set is read three times (size, numbering, bucket offsets):

@@ -20,7 +20,7 @@ from sparkrec.config import checkpointed
 from sparkrec.functions.hashing import multiset_digests
 from sparkrec.operators import als
 from sparkrec.operators.decode import decode_lists, pack_lists
-from sparkrec.operators.dictionary import counts_of, dense_codes, extend_dictionary, keyed_counts
+from sparkrec.operators.dictionary import buckets_for, counts_of, dense_codes, extend_dictionary, ids_per_kind, keyed_counts
 from sparkrec.operators.encode import encode_ratings, typed_ratings
 from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split
@@ -58,9 +58,18 @@ def prepare_ratings(reviews: DataFrame, out_dir: str) -> Coded:
     counts = keyed_counts(ratings, ["user_id", "business_id"]).persist()
     user_counts = counts_of(counts, "user_id")
     business_counts = counts_of(counts, "business_id")
-    write_json(dense_codes(user_counts.select("user_id"), "user_id", "user_map_id"), f"{out_dir}/user_dictionary")
+    sizes = ids_per_kind(counts)
     write_json(
-        dense_codes(business_counts.select("business_id"), "business_id", "business_map_id"),
+        dense_codes(user_counts.select("user_id"), "user_id", "user_map_id", buckets=buckets_for(sizes.get("user_id", 0))),
+        f"{out_dir}/user_dictionary",
+    )
+    write_json(
+        dense_codes(
+            business_counts.select("business_id"),
+            "business_id",
+            "business_map_id",
+            buckets=buckets_for(sizes.get("business_id", 0)),
+        ),
         f"{out_dir}/business_dictionary",
     )
     users = spark.read.schema(schemas.USER_DICTIONARY).json(f"{out_dir}/user_dictionary")
