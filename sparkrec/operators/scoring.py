@@ -41,11 +41,19 @@ def factor_rank(factors: DataFrame) -> int:
 
 
 def common_rank(user_factors: DataFrame, item_factors: DataFrame) -> int:
-    """The rank shared by both factor tables; fails when they differ."""
-    rank, item_rank = factor_rank(user_factors), factor_rank(item_factors)
-    if rank != item_rank:
-        raise ValueError(f"user factors have rank {rank} but item factors rank {item_rank}")
-    return rank
+    """The rank shared by both factor tables (one aggregate job); fails when
+    any feature array has another length."""
+    sizes = user_factors.select(F.lit("user").alias("side"), F.size("features").alias("n")).unionByName(
+        item_factors.select(F.lit("item").alias("side"), F.size("features").alias("n"))
+    )
+    rows = {r["side"]: r for r in sizes.groupBy("side").agg(F.min("n").alias("lo"), F.max("n").alias("hi")).collect()}
+    if set(rows) != {"user", "item"}:
+        raise ValueError("factor table is empty")
+    lengths = {rows[s]["lo"] for s in rows} | {rows[s]["hi"] for s in rows}
+    if len(lengths) != 1:
+        raise ValueError(f"feature arrays have different lengths: user factors {rows['user']['lo']}..{rows['user']['hi']}, "
+                         f"item factors {rows['item']['lo']}..{rows['item']['hi']}")
+    return int(lengths.pop())
 
 
 def keyed_factors(dictionary: DataFrame, factors: DataFrame, key: str, code: str, features: str) -> DataFrame:

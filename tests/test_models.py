@@ -208,7 +208,7 @@ def test_als_fit_query_solves_the_user_side(spark, sf001):
 def test_factor_tables_of_different_rank_are_rejected(spark, scratch):
     uf = spark.createDataFrame([(0, [1.0, 2.0])], "id bigint, features array<float>")
     itf = spark.createDataFrame([(0, [1.0, 2.0, 3.0])], "id bigint, features array<float>")
-    with pytest.raises(ValueError, match="rank"):
+    with pytest.raises(ValueError, match="different lengths"):
         model_store.save_factors(uf, itf, f"{scratch}/mixed_rank_model")
 
 
