@@ -1,0 +1,151 @@
+"""Alternating least squares whose per-id solves are split across tasks.
+
+MLlib's ALS accumulates each id's normal equations inside the one task that
+owns the id's block. When a single business holds a large share of all
+ratings, that task must hold all of them. This fit computes the same model
+(explicit feedback, no biases, regularisation weighted by each id's rating
+count, items solved first and users last in every iteration) with the work
+for a heavy id spread over salts:
+
+1. ratings join the fixed side's factors (a salted join, so a heavy fixed id
+   is spread too);
+2. rows are grouped by (solved id, salt) - a heavy id gets a salt fan-out
+   sized by its row count, every other id a single group - and each group
+   yields its partial normal equations (X'X, X'r, n) with numpy;
+3. partials are summed per id and the k x k system is solved.
+
+Every group holds at most about ``ROWS_PER_SALT`` rows (or all rows of a
+non-heavy id), so no task or Python worker holds an unbounded group. The
+result is stored as an MLlib model, so ranking and scoring are unchanged.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALSModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkrec.config import checkpointed, ensure_checkpoint_dir
+from sparkrec.operators.dictionary import counts_of, keyed_counts
+from sparkrec.operators.skew import HEAVY_MIN_ROWS, ROWS_PER_SALT, heavy_keys, salted_join
+from sparkrec.sources import model_store
+
+PARTIAL_SCHEMA = "id int, _salt int, ata array<double>, atb array<double>, n long"
+FACTOR_SCHEMA = "id int, features array<float>"
+
+
+def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
+    """Deterministic pseudo-random unit vectors, a pure function of (seed, id)."""
+    parts = [
+        F.pmod(F.xxhash64(F.lit(seed), F.lit(j), F.col(id_col)), F.lit(1_000_003)).cast("double") / F.lit(1_000_003.0)
+        - F.lit(0.5)
+        for j in range(rank)
+    ]
+    raw = F.array(*parts)
+    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v * v))
+    return ids.select(
+        F.col(id_col).alias("id"), F.transform(raw, lambda v: (v / norm).cast("float")).alias("features")
+    )
+
+
+def _partials(rank: int):
+    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(pdf["features"].to_numpy()).astype(np.float64).reshape(-1, rank)
+        r = pdf["rating"].to_numpy(dtype=np.float64)
+        return pd.DataFrame(
+            {
+                "id": [int(pdf["id"].iloc[0])],
+                "_salt": [int(pdf["_salt"].iloc[0])],
+                "ata": [(x.T @ x).ravel()],
+                "atb": [x.T @ r],
+                "n": [len(r)],
+            }
+        )
+
+    return partial
+
+
+def _solver(rank: int, reg_param: float):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        ata = np.stack(pdf["ata"].to_numpy()).sum(axis=0).reshape(rank, rank)
+        atb = np.stack(pdf["atb"].to_numpy()).sum(axis=0)
+        n = int(pdf["n"].sum())
+        x = np.linalg.solve(ata + reg_param * n * np.eye(rank), atb)
+        return pd.DataFrame({"id": [int(pdf["id"].iloc[0])], "features": [x.astype(np.float32)]})
+
+    return solve
+
+
+def solve_side(
+    ratings: DataFrame,
+    fixed: DataFrame,
+    fixed_col: str,
+    solve_col: str,
+    rank: int,
+    reg_param: float,
+    heavy_fixed: DataFrame | None,
+    heavy_solved: DataFrame | None,
+) -> DataFrame:
+    """New factors for ``solve_col`` ids given the ``fixed`` side's factors."""
+    factors = fixed.select(F.col("id").alias(fixed_col), F.col("features").alias("_x"))
+    joined = salted_join(ratings.select(solve_col, fixed_col, "rating"), factors, fixed_col, heavy_fixed, how="inner")
+    rows = joined.select(F.col(solve_col).alias("id"), F.col(fixed_col).alias("_other"), "rating", F.col("_x").alias("features"))
+    if heavy_solved is None:
+        salted = rows.withColumn("_salt", F.lit(0))
+    else:
+        h = F.broadcast(heavy_solved.select(F.col(solve_col).alias("id"), "_fanout"))
+        salted = rows.join(h, "id", "left").withColumn(
+            "_salt",
+            F.when(F.col("_fanout").isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64("_other", "rating"), F.col("_fanout")))
+            .cast("int"),
+        )
+    partials = salted.select("id", "_salt", "features", "rating").groupBy("id", "_salt").applyInPandas(
+        _partials(rank), PARTIAL_SCHEMA
+    )
+    return partials.groupBy("id").applyInPandas(_solver(rank, reg_param), FACTOR_SCHEMA)
+
+
+def fit_salted(
+    ratings: DataFrame,
+    rank: int,
+    reg_param: float,
+    max_iter: int = 10,
+    seed: int = 42,
+    user: str = "user_map_id",
+    item: str = "business_map_id",
+    rating: str = "rating",
+    min_rows: int = HEAVY_MIN_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> ALSModel:
+    """Fit an explicit ALS model with skew-split solves; returns an ALSModel.
+
+    Factors are materialised (checkpointed) after every half-iteration, so a
+    lost executor never recomputes more than one step.
+    """
+    spark = ratings.sparkSession
+    data = checkpointed(ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("rating")))
+    counts = keyed_counts(data, ["u", "i"]).persist()
+    heavy_u = heavy_keys(counts_of(counts, "u").select(F.col("u").cast("int").alias("u"), "rows"), "u", min_rows=min_rows, rows_per_salt=rows_per_salt)
+    heavy_i = heavy_keys(counts_of(counts, "i").select(F.col("i").cast("int").alias("i"), "rows"), "i", min_rows=min_rows, rows_per_salt=rows_per_salt)
+    users = counts_of(counts, "u").select(F.col("u").cast("int").alias("u"))
+    user_f = checkpointed(initial_factors(users, "u", rank, seed))
+    counts.unpersist()
+    item_f = None
+    for _ in range(max_iter):
+        item_f = checkpointed(solve_side(data, user_f, "u", "i", rank, reg_param, heavy_u, heavy_i))
+        user_f = checkpointed(solve_side(data, item_f, "i", "u", rank, reg_param, heavy_i, heavy_u))
+    ensure_checkpoint_dir(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/salted-als-{uuid.uuid4().hex[:12]}"
+    model = model_store.model_from_factors(spark, user_f, item_f, path, rank=rank)
+    return model.setUserCol(user).setItemCol(item)
+
+
+def has_heavy_ids(ratings: DataFrame, user: str = "user_map_id", item: str = "business_map_id", min_rows: int = HEAVY_MIN_ROWS) -> bool:
+    """Whether any user or business has enough ratings to overload one task."""
+    counts = keyed_counts(ratings.select(user, item), [user, item])
+    return counts.filter(F.col("rows") >= F.lit(min_rows)).limit(1).count() > 0

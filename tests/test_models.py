@@ -265,3 +265,39 @@ def test_empty_training_part_is_a_clear_error(spark):
     test = spark.createDataFrame([(0, 0, 4.0)], "user_map_id int, business_map_id int, rating float")
     with pytest.raises(ValueError, match="training part holds no rating rows"):
         als.grid_search(empty, test, ranks=(2,), reg_params=(0.1,))
+
+
+def test_salted_solver_solves_the_same_equations(spark):
+    from sparkrec.operators.salted_als import fit_salted
+
+    ratings = spark.createDataFrame(GOLDEN, "user_map_id int, business_map_id int, rating float")
+    # Every id counts as heavy here, so every solve is split over salts.
+    model = fit_salted(ratings, rank=3, reg_param=0.1, max_iter=10, min_rows=1, rows_per_salt=1)
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=np.float64) for r in model.itemFactors.collect()}
+    assert set(users) == {0, 1, 2} and set(items) == {0, 1, 2, 3}
+    for u, x in users.items():
+        rows = [(i, r) for uu, i, r in GOLDEN if uu == u]
+        y = np.array([items[i] for i, _ in rows])
+        r = np.array([v for _, v in rows])
+        lhs = y.T @ y + 0.1 * len(rows) * np.eye(3)
+        assert np.linalg.norm(lhs @ x - y.T @ r) / np.linalg.norm(y.T @ r) < 1e-3
+    assert model.getUserCol() == "user_map_id" and model.getItemCol() == "business_map_id"
+
+
+def test_salted_solver_recovers_planted_signal_and_auto_keeps_mllib(spark):
+    from sparkrec.operators.salted_als import fit_salted
+
+    # Made-up rank-2 ratings, as in the planted-signal test above.
+    pairs = spark.range(200).withColumnRenamed("id", "u").crossJoin(spark.range(120).withColumnRenamed("id", "i"))
+    pairs = pairs.filter(F.pmod(F.xxhash64("u", "i"), F.lit(10)) < 4)
+    ratings = pairs.select(
+        F.col("u").cast("int").alias("user_map_id"),
+        F.col("i").cast("int").alias("business_map_id"),
+        (F.lit(1) + F.pmod("u", F.lit(3)) * F.pmod("i", F.lit(3))).cast("float").alias("rating"),
+    )
+    tagged = random_split(ratings, 0.8, seed=3).cache()
+    train, test = als.split_parts(tagged)
+    assert not als.use_salted_solver(train, "auto")
+    model = fit_salted(train, rank=5, reg_param=0.01, max_iter=10, min_rows=50, rows_per_salt=20)
+    assert als.evaluate(model, test).rmse < 0.2
