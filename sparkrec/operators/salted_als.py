@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from sparkrec.config import checkpointed, ensure_checkpoint_dir
 from sparkrec.operators.dictionary import counts_of, keyed_counts
 from sparkrec.operators.skew import HEAVY_MIN_ROWS, ROWS_PER_SALT, heavy_keys, salted_join
-from sparkrec.sources import model_store
+from sparkrec.sources import files, model_store
 
 PARTIAL_SCHEMA = "id int, _salt int, ata array<double>, atb array<double>, n long"
 FACTOR_SCHEMA = "id int, features array<float>"
@@ -124,27 +124,60 @@ def fit_salted(
 ) -> ALSModel:
     """Fit an explicit ALS model with skew-split solves; returns an ALSModel.
 
-    Factors are materialised (checkpointed) after every half-iteration, so a
-    lost executor never recomputes more than one step.
+    Factors are written after every half-iteration to the fit's own folder
+    under the checkpoint directory, so a lost executor never recomputes more
+    than one step; superseded steps are removed as the fit goes on.
     """
     spark = ratings.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/salted-als-{uuid.uuid4().hex[:12]}"
     data = checkpointed(ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("rating")))
     counts = keyed_counts(data, ["u", "i"]).persist()
     heavy_u = heavy_keys(counts_of(counts, "u").select(F.col("u").cast("int").alias("u"), "rows"), "u", min_rows=min_rows, rows_per_salt=rows_per_salt)
     heavy_i = heavy_keys(counts_of(counts, "i").select(F.col("i").cast("int").alias("i"), "rows"), "i", min_rows=min_rows, rows_per_salt=rows_per_salt)
     users = counts_of(counts, "u").select(F.col("u").cast("int").alias("u"))
-    user_f = checkpointed(initial_factors(users, "u", rank, seed))
+    steps = _Steps(spark, folder)
+    user_f = steps.keep("users-0", initial_factors(users, "u", rank, seed))
     counts.unpersist()
     item_f = None
-    for _ in range(max_iter):
-        item_f = checkpointed(solve_side(data, user_f, "u", "i", rank, reg_param, heavy_u, heavy_i))
-        user_f = checkpointed(solve_side(data, item_f, "i", "u", rank, reg_param, heavy_i, heavy_u))
-    ensure_checkpoint_dir(spark)
-    path = f"{spark.sparkContext.getCheckpointDir()}/salted-als-{uuid.uuid4().hex[:12]}"
-    model = model_store.model_from_factors(spark, user_f, item_f, path, rank=rank)
+    for it in range(1, max_iter + 1):
+        item_f = steps.keep(f"items-{it}", solve_side(data, user_f, "u", "i", rank, reg_param, heavy_u, heavy_i))
+        user_f = steps.keep(f"users-{it}", solve_side(data, item_f, "i", "u", rank, reg_param, heavy_i, heavy_u))
+    model = model_store.model_from_factors(spark, user_f, item_f, f"{folder}/model", rank=rank)
+    steps.clear()
     return model.setUserCol(user).setItemCol(item)
 
 
+class _Steps:
+    """Factor tables of the latest steps, written to this fit's own folder.
+
+    Each step is written once and read back (cutting the lineage); a step's
+    folder is removed as soon as a newer table of the same side exists, so a
+    fit keeps at most two user and two item tables on disk.
+    """
+
+    def __init__(self, spark, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.latest: dict[str, str] = {}
+        self.stale: list[str] = []
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        side = name.split("-")[0]
+        for old in self.stale:
+            files.remove_own(self.spark, old)
+        self.stale = [self.latest[side]] if side in self.latest else []
+        self.latest[side] = path
+        return self.spark.read.parquet(path)
+
+    def clear(self) -> None:
+        for path in list(self.latest.values()) + self.stale:
+            files.remove_own(self.spark, path)
+        self.latest, self.stale = {}, []
+
+
 def has_heavy_ids(ratings: DataFrame, user: str = "user_map_id", item: str = "business_map_id", min_rows: int = HEAVY_MIN_ROWS) -> bool:
     """Whether any user or business has enough ratings to overload one task."""
     counts = keyed_counts(ratings.select(user, item), [user, item])
