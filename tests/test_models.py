@@ -301,3 +301,14 @@ def test_salted_solver_recovers_planted_signal_and_auto_keeps_mllib(spark):
     assert not als.use_salted_solver(train, "auto")
     model = fit_salted(train, rank=5, reg_param=0.01, max_iter=10, min_rows=50, rows_per_salt=20)
     assert als.evaluate(model, test).rmse < 0.2
+
+
+def test_grid_search_can_run_on_the_salted_solver(spark):
+    ratings = spark.createDataFrame(GOLDEN * 4, "user_map_id int, business_map_id int, rating float")
+    train, test = ratings, spark.createDataFrame([(0, 1, 3.0), (9, 9, 1.0)], "user_map_id int, business_map_id int, rating float")
+    result = als.grid_search(train, test, ranks=(2,), reg_params=(0.1,), solver="salted")
+    assert len(result.table) == 1 and result.table[0]["chosen"]
+    assert result.table[0]["test_rows_dropped"] == 1
+    assert np.isfinite(result.table[0]["rmse"])
+    with pytest.raises(ValueError, match="solver"):
+        als.grid_search(train, test, ranks=(2,), reg_params=(0.1,), solver="other")
