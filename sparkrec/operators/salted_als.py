@@ -9,18 +9,21 @@ for a heavy id spread over salts:
 
 1. ratings join the fixed side's factors (a salted join, so a heavy fixed id
    is spread too);
-2. rows are grouped by (solved id, salt) - a heavy id gets a salt fan-out
-   sized by its row count, every other id a single group - and each group
-   yields its partial normal equations (X'X, X'r, n) with numpy;
-3. partials are summed per id and the k x k system is solved.
-
-Every group holds at most about ``ROWS_PER_SALT`` rows (or all rows of a
-non-heavy id), so no task or Python worker holds an unbounded group. The
+2. rows are grouped into hash buckets of ids (about ``ROWS_PER_SALT`` rows
+   each, many ids per bucket); a heavy id instead gets groups of its own, a
+   salt fan-out sized by its row count. Each group yields per-id partial
+   normal equations (X'X, X'r, n) with numpy;
+3. partials are regrouped by id bucket, summed per id, and all the k x k
+   systems of a bucket are solved in one batched call.
+
+One Python call serves a whole bucket, not one id, and no group holds more
+than a bounded number of rows of any heavy id. The
 result is stored as an MLlib model, so ranking and scoring are unchanged.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 
 import numpy as np
@@ -31,10 +34,10 @@ from pyspark.sql import functions as F
 
 from sparkrec.config import checkpointed, ensure_checkpoint_dir
 from sparkrec.operators.dictionary import counts_of, keyed_counts
-from sparkrec.operators.skew import HEAVY_MIN_ROWS, ROWS_PER_SALT, heavy_keys, salted_join
+from sparkrec.operators.skew import HEAVY_MIN_ROWS, MAX_FANOUT, ROWS_PER_SALT, heavy_keys, salted_join
 from sparkrec.sources import files, model_store
 
-PARTIAL_SCHEMA = "id int, _salt int, ata array<double>, atb array<double>, n long"
+PARTIAL_SCHEMA = "id int, ata array<double>, atb array<double>, n long"
 FACTOR_SCHEMA = "id int, features array<float>"
 
 
@@ -52,30 +55,45 @@ def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFr
     )
 
 
+def _segments(ids: np.ndarray):
+    """Order and [start, end) bounds of equal ids."""
+    order = np.argsort(ids, kind="stable")
+    sorted_ids = ids[order]
+    starts = np.flatnonzero(np.r_[True, sorted_ids[1:] != sorted_ids[:-1]])
+    ends = np.r_[starts[1:], len(sorted_ids)]
+    return order, sorted_ids, starts, ends
+
+
 def _partials(rank: int):
+    """Per id in a group of rows: X'X, X'r and the row count."""
+
     def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64).reshape(-1, rank)
-        r = pdf["rating"].to_numpy(dtype=np.float64)
-        return pd.DataFrame(
-            {
-                "id": [int(pdf["id"].iloc[0])],
-                "_salt": [int(pdf["_salt"].iloc[0])],
-                "ata": [(x.T @ x).ravel()],
-                "atb": [x.T @ r],
-                "n": [len(r)],
-            }
-        )
+        order, ids, starts, ends = _segments(pdf["id"].to_numpy())
+        x = np.stack(pdf["features"].to_numpy()[order]).astype(np.float64).reshape(-1, rank)
+        r = pdf["rating"].to_numpy(dtype=np.float64)[order]
+        ata, atb = [], []
+        for a, b in zip(starts, ends):
+            xs = x[a:b]
+            ata.append((xs.T @ xs).ravel())
+            atb.append(xs.T @ r[a:b])
+        return pd.DataFrame({"id": ids[starts].astype(np.int32), "ata": ata, "atb": atb, "n": (ends - starts).astype(np.int64)})
 
     return partial
 
 
 def _solver(rank: int, reg_param: float):
+    """Sum the partials of every id in a group and solve all systems at once."""
+
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        ata = np.stack(pdf["ata"].to_numpy()).sum(axis=0).reshape(rank, rank)
-        atb = np.stack(pdf["atb"].to_numpy()).sum(axis=0)
-        n = int(pdf["n"].sum())
-        x = np.linalg.solve(ata + reg_param * n * np.eye(rank), atb)
-        return pd.DataFrame({"id": [int(pdf["id"].iloc[0])], "features": [x.astype(np.float32)]})
+        ids, inverse = np.unique(pdf["id"].to_numpy(), return_inverse=True)
+        ata = np.zeros((len(ids), rank * rank))
+        atb = np.zeros((len(ids), rank))
+        np.add.at(ata, inverse, np.stack(pdf["ata"].to_numpy()))
+        np.add.at(atb, inverse, np.stack(pdf["atb"].to_numpy()))
+        n = np.bincount(inverse, weights=pdf["n"].to_numpy(dtype=np.float64), minlength=len(ids))
+        systems = ata.reshape(-1, rank, rank) + reg_param * n[:, None, None] * np.eye(rank)
+        x = np.linalg.solve(systems, atb[..., None])[..., 0]
+        return pd.DataFrame({"id": ids.astype(np.int32), "features": list(x.astype(np.float32))})
 
     return solve
 
@@ -89,25 +107,38 @@ def solve_side(
     reg_param: float,
     heavy_fixed: DataFrame | None,
     heavy_solved: DataFrame | None,
+    groups: int,
 ) -> DataFrame:
-    """New factors for ``solve_col`` ids given the ``fixed`` side's factors."""
+    """New factors for ``solve_col`` ids given the ``fixed`` side's factors.
+
+    Ids share ``groups`` hash buckets, so one Python call serves many ids;
+    a heavy id instead gets groups of its own, one per salt (``_slot`` gives
+    each heavy id a distinct range of group numbers past the buckets).
+    """
     factors = fixed.select(F.col("id").alias(fixed_col), F.col("features").alias("_x"))
     joined = salted_join(ratings.select(solve_col, fixed_col, "rating"), factors, fixed_col, heavy_fixed, how="inner")
     rows = joined.select(F.col(solve_col).alias("id"), F.col(fixed_col).alias("_other"), "rating", F.col("_x").alias("features"))
+    bucket = F.pmod(F.xxhash64("id"), F.lit(groups))
     if heavy_solved is None:
-        salted = rows.withColumn("_salt", F.lit(0))
+        grouped = rows.withColumn("_g", bucket)
     else:
-        h = F.broadcast(heavy_solved.select(F.col(solve_col).alias("id"), "_fanout"))
-        salted = rows.join(h, "id", "left").withColumn(
-            "_salt",
-            F.when(F.col("_fanout").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.xxhash64("_other", "rating"), F.col("_fanout")))
-            .cast("int"),
+        h = F.broadcast(heavy_solved.select(F.col(solve_col).alias("id"), "_fanout", "_slot"))
+        own = F.lit(groups).cast("long") + F.col("_slot") + F.pmod(F.xxhash64("_other", "rating"), F.col("_fanout"))
+        grouped = rows.join(h, "id", "left").withColumn(
+            "_g", F.when(F.col("_fanout").isNull(), bucket).otherwise(own)
         )
-    partials = salted.select("id", "_salt", "features", "rating").groupBy("id", "_salt").applyInPandas(
-        _partials(rank), PARTIAL_SCHEMA
+    partials = grouped.select("_g", "id", "features", "rating").groupBy("_g").applyInPandas(_partials(rank), PARTIAL_SCHEMA)
+    return partials.withColumn("_g", bucket).groupBy("_g").applyInPandas(_solver(rank, reg_param), FACTOR_SCHEMA)
+
+
+def _with_slots(spark, heavy: DataFrame | None, key: str) -> DataFrame | None:
+    """Heavy-key table (at most HEAVY_LIMIT rows) with a distinct group range each."""
+    if heavy is None:
+        return None
+    rows = heavy.orderBy(key).collect()
+    return spark.createDataFrame(
+        [(r[key], r["_fanout"], i * MAX_FANOUT) for i, r in enumerate(rows)], f"{key} int, _fanout int, _slot long"
     )
-    return partials.groupBy("id").applyInPandas(_solver(rank, reg_param), FACTOR_SCHEMA)
 
 
 def fit_salted(
@@ -133,16 +164,25 @@ def fit_salted(
     folder = f"{spark.sparkContext.getCheckpointDir()}/salted-als-{uuid.uuid4().hex[:12]}"
     data = checkpointed(ratings.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("rating")))
     counts = keyed_counts(data, ["u", "i"]).persist()
-    heavy_u = heavy_keys(counts_of(counts, "u").select(F.col("u").cast("int").alias("u"), "rows"), "u", min_rows=min_rows, rows_per_salt=rows_per_salt)
-    heavy_i = heavy_keys(counts_of(counts, "i").select(F.col("i").cast("int").alias("i"), "rows"), "i", min_rows=min_rows, rows_per_salt=rows_per_salt)
+    heavy_u = _with_slots(
+        spark,
+        heavy_keys(counts_of(counts, "u").select(F.col("u").cast("int").alias("u"), "rows"), "u", min_rows=min_rows, rows_per_salt=rows_per_salt),
+        "u",
+    )
+    heavy_i = _with_slots(
+        spark,
+        heavy_keys(counts_of(counts, "i").select(F.col("i").cast("int").alias("i"), "rows"), "i", min_rows=min_rows, rows_per_salt=rows_per_salt),
+        "i",
+    )
+    groups = max(1, math.ceil(data.count() / rows_per_salt))
     users = counts_of(counts, "u").select(F.col("u").cast("int").alias("u"))
     steps = _Steps(spark, folder)
     user_f = steps.keep("users-0", initial_factors(users, "u", rank, seed))
     counts.unpersist()
     item_f = None
     for it in range(1, max_iter + 1):
-        item_f = steps.keep(f"items-{it}", solve_side(data, user_f, "u", "i", rank, reg_param, heavy_u, heavy_i))
-        user_f = steps.keep(f"users-{it}", solve_side(data, item_f, "i", "u", rank, reg_param, heavy_i, heavy_u))
+        item_f = steps.keep(f"items-{it}", solve_side(data, user_f, "u", "i", rank, reg_param, heavy_u, heavy_i, groups))
+        user_f = steps.keep(f"users-{it}", solve_side(data, item_f, "i", "u", rank, reg_param, heavy_i, heavy_u, groups))
     model = model_store.model_from_factors(spark, user_f, item_f, f"{folder}/model", rank=rank)
     steps.clear()
     return model.setUserCol(user).setItemCol(item)
