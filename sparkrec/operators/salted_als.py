@@ -24,10 +24,12 @@ result is stored as an MLlib model, so ranking and scoring are unchanged.
 from __future__ import annotations
 
 import math
+import sys
 import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,10 @@ from sparkrec.operators.dictionary import counts_of, keyed_counts
 from sparkrec.operators.skew import HEAVY_MIN_ROWS, MAX_FANOUT, ROWS_PER_SALT, heavy_keys, salted_join
 from sparkrec.sources import files, model_store
 
+# The grouped functions below run in Python workers; shipping them by value
+# lets executors run them even where this package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PARTIAL_SCHEMA = "id int, ata array<double>, atb array<double>, n long"
 FACTOR_SCHEMA = "id int, features array<float>"
 
