@@ -25,6 +25,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -185,43 +186,49 @@ def shard_windows(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [window[a:b] for a, b in runs]
 
 
-def _settle(rows: list[dict], length: int) -> Iterator[tuple]:
-    """(doc, first, last, None) for repeated window starts of one shard's segments.
+def _settle(rows: list[dict], length: int, lists: int) -> Iterator[tuple]:
+    """(doc, first, last) for repeated window starts of one shard's segments, and lists for the merge.
 
-    Segments of anchors that other shards hold too also give the digest of each
-    different window: with its place if it is still single, else without.
+    Segments of anchors that other shards hold too add each different window's
+    digest to one of ``lists`` sorted lists: (list, digests, docs, starts), with a
+    start of -1 for windows that are settled already.
     """
-    for row, windows in zip(rows, shard := shard_windows([r["piece"] for r in rows], length)):
-        row["windows"] = windows
+    shard = shard_windows([r["piece"] for r in rows], length)
     copies = np.zeros(max(w.max() for w in shard) + 1, dtype=np.int64)
-    for row in rows:
-        np.add.at(copies, row["windows"], row["copies"])
-    told: set[int] = set()
-    for row in rows:
-        repeated = copies[row["windows"]] > 1
+    for row, windows in zip(rows, shard):
+        np.add.at(copies, windows, row["copies"])
+    told, open_windows = set(), []
+    for row, windows in zip(rows, shard):
+        repeated = copies[windows] > 1
         if row["copies"] == 1:
             edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]])))
             for a, b in edges.reshape(-1, 2).tolist():
-                yield row["doc"], row["first"] + a, row["first"] + b - 1, None
+                yield row["doc"], row["first"] + a, row["first"] + b - 1, None, None, None, None
         if row["split"]:
-            for i, window in enumerate(row["windows"].tolist()):
+            for i, window in enumerate(windows.tolist()):
                 if window not in told:
                     told.add(window)
                     digest = hashlib.blake2b(row["piece"][i : i + length], digest_size=16).digest()
-                    start = row["first"] + i
-                    yield (None, None, None, digest) if repeated[i] else (row["doc"], start, start, digest)
+                    open_windows.append((digest, row["doc"], -1 if repeated[i] else row["first"] + i))
+    for number, found in groupby(sorted(open_windows), lambda w: int.from_bytes(w[0][:4], "big") * lists >> 32):
+        digests, docs, starts = zip(*found)
+        yield None, None, None, number, b"".join(digests), docs, starts
 
 
-_WINDOWS = pa.schema([("doc", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("digest", pa.binary())])
+_SETTLED = "doc long, first int, last int, list int, digests binary, docs array<long>, starts array<int>"
 
 
-def _settle_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _settle_shards(
+    batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int, lists: int
+) -> Iterator[pa.RecordBatch]:
     """Fill shards with whole (anchor, part) groups; rows come sorted by these."""
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+    names = [column.split()[0] for column in _SETTLED.split(", ")]
     shard, size, now = [], 0, None
 
     def settled() -> pa.RecordBatch:
-        columns = list(zip(*_settle(shard, length))) or [()] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _WINDOWS)], schema=_WINDOWS)
+        columns = list(zip(*_settle(shard, length, lists))) or [()] * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     for batch in batches:
         for row in batch.to_pylist():
@@ -236,12 +243,14 @@ def _settle_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes:
         yield settled()
 
 
-def _merge(windows: pd.DataFrame) -> pd.DataFrame:
-    """The placed windows whose digest another shard lists too, by binary search in the sorted digests."""
-    digests = np.array(windows["digest"].map(bytes.hex).to_list(), dtype="S32")
+def _merge(lists: pd.DataFrame) -> pd.DataFrame:
+    """The open windows that another shard's list holds too, by binary search in the sorted digests."""
+    digests = np.concatenate([np.frombuffer(d, dtype="S16") for d in lists["digests"]])
+    docs, starts = np.concatenate(lists["docs"].to_list()), np.concatenate(lists["starts"].to_list())
     ordered = np.sort(digests)
-    lists = np.searchsorted(ordered, digests, "right") - np.searchsorted(ordered, digests, "left")
-    return windows.loc[(lists > 1) & windows["first"].notna(), ["doc", "first", "last"]]
+    times = np.searchsorted(ordered, digests, "right") - np.searchsorted(ordered, digests, "left")
+    again = (times > 1) & (starts >= 0)
+    return pd.DataFrame({"doc": docs[again], "first": starts[again], "last": starts[again]})
 
 
 # --------------------------------------------------------------------- the job
@@ -280,6 +289,8 @@ def repeated_windows(
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "last", "copies", "anchor", "split", "part")).alias("edges"))
     )
+    split_windows = F.sum(F.when(parts > 1, F.col("copy.last") - F.col("copy.first") + 1))
+    lists = math.ceil((shared.filter("kinds > 1 and fewest = 1").agg(split_windows).first()[0] or 1) / MERGE_ROWS)
     cut = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
     windows = checkpointed(
         docs.select("doc", "text")
@@ -289,18 +300,12 @@ def repeated_windows(
         .select("doc", "first", "copies", "anchor", "split", "part", cut.alias("piece"))
         .repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part")
-        .mapInArrow(
-            lambda batches: _settle_shards(batches, length, shard_bytes), "doc long, first int, last int, digest binary"
-        )
-    )
-    open_windows = windows.filter(F.col("digest").isNotNull())
-    lists = max(1, math.ceil(open_windows.count() / MERGE_ROWS))
-    merged = (
-        open_windows.groupBy(F.pmod(F.xxhash64("digest"), F.lit(lists)).alias("list"))
-        .applyInPandas(_merge, "doc long, first int, last int")
+        .mapInArrow(lambda batches: _settle_shards(batches, length, shard_bytes, lists), _SETTLED)
     )
     columns = ["doc", "first", "last"]
-    settled = windows.filter(F.col("digest").isNull()).select(*columns)
+    settled = windows.filter("list is null").select(*columns)
+    open_windows = windows.filter("list is not null").select("list", "digests", "docs", "starts")
+    merged = open_windows.groupBy("list").applyInPandas(_merge, "doc long, first int, last int")
     return whole.select(*columns).unionByName(settled).unionByName(merged)
 
 
