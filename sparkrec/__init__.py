@@ -13,4 +13,4 @@ Sub-packages:
 * ``streaming`` -- the review feed as a Structured Streaming pipeline
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -28,11 +28,6 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).distinct()
 
 
-def key_counts(df: DataFrame, key: str) -> DataFrame:
-    """Rows per key; doubles as the distinct key set and as skew statistics."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def keyed_counts(df: DataFrame, keys: list[str]) -> DataFrame:
     """(kind, id, rows) for several key columns in one scan and one shuffle.
 

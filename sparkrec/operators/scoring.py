@@ -30,16 +30,6 @@ def dot(a: Column, b: Column, rank: int | None = None) -> Column:
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
-def factor_rank(factors: DataFrame) -> int:
-    """The common length of the feature arrays; fails on mixed lengths."""
-    row = factors.agg(F.min(F.size("features")).alias("lo"), F.max(F.size("features")).alias("hi")).first()
-    if row["lo"] is None:
-        raise ValueError("factor table is empty")
-    if row["lo"] != row["hi"]:
-        raise ValueError(f"feature arrays have different lengths ({row['lo']}..{row['hi']})")
-    return int(row["lo"])
-
-
 def common_rank(user_factors: DataFrame, item_factors: DataFrame) -> int:
     """The rank shared by both factor tables (one aggregate job); fails when
     any feature array has another length."""
@@ -57,8 +47,10 @@ def common_rank(user_factors: DataFrame, item_factors: DataFrame) -> int:
 
 
 def keyed_factors(dictionary: DataFrame, factors: DataFrame, key: str, code: str, features: str) -> DataFrame:
-    """(key, code, features) for every dictionary id; features null without factors."""
-    f = factors.select(F.col("id").cast("long").alias("_fid"), F.col("features").alias(features))
+    """(key, code, features, ``<features>_known``) for every dictionary id; features null without factors."""
+    f = factors.select(
+        F.col("id").cast("long").alias("_fid"), F.col("features").alias(features), F.lit(True).alias(f"{features}_known")
+    )
     d = dictionary.select(key, code)
     return d.join(f, d[code].cast("long") == f["_fid"], "left").drop("_fid")
 
@@ -94,8 +86,8 @@ def unscored_reason() -> Column:
     return (
         F.when(F.col("user_map_id").isNull(), F.lit(UNKNOWN_USER))
         .when(F.col("business_map_id").isNull(), F.lit(UNKNOWN_BUSINESS))
-        .when(F.col("_uf").isNull(), F.lit(NO_USER_FACTORS))
-        .when(F.col("_bf").isNull(), F.lit(NO_ITEM_FACTORS))
+        .when(F.col("_uf_known").isNull(), F.lit(NO_USER_FACTORS))
+        .when(F.col("_bf_known").isNull(), F.lit(NO_ITEM_FACTORS))
     )
 
 

@@ -5,7 +5,8 @@ A plain shuffle join would send all of its rows to one task. Here the heavy
 keys are found from exact per-key counts (a pre-aggregated, map-side combined
 count), and each heavy key's rows are spread over a fan-out of salts sized by
 its row count; the dimension side repeats only those keys' rows once per salt.
-The heavy-key table is bounded by ``limit`` rows, so broadcasting it is safe.
+A heavy key has at least 1/10,000 of the rows, so there are at most 10,000 of
+them, and broadcasting their table is safe at any size.
 """
 
 from __future__ import annotations
@@ -18,10 +19,8 @@ from pyspark.sql import types as T
 HEAVY_MIN_ROWS = 200_000
 # Rows one salt of a heavy key should receive.
 ROWS_PER_SALT = 200_000
-# At most this many heavy keys are tracked (the broadcast bound).
-HEAVY_LIMIT = 2_000
-# Upper bound on the fan-out of a single key.
-MAX_FANOUT = 4_096
+# ... and from this share of all rows on, which bounds the number of heavy keys.
+HEAVY_MIN_SHARE = 1 / 10_000
 
 
 def heavy_keys(
@@ -30,19 +29,20 @@ def heavy_keys(
     rows: str = "rows",
     min_rows: int = HEAVY_MIN_ROWS,
     rows_per_salt: int = ROWS_PER_SALT,
-    limit: int = HEAVY_LIMIT,
 ) -> DataFrame | None:
     """(key, _fanout) for the heaviest keys of a per-key count table, or None.
 
-    Evaluated at once: at most ``limit`` rows come back, so the table is
-    computed a single time however often it is joined, and with no heavy key
-    the caller's joins stay plain joins.
+    Evaluated at once: at most ``1 / HEAVY_MIN_SHARE`` rows come back, so the
+    table is computed a single time however often it is joined, and with no heavy
+    key the caller's joins stay plain joins.
     """
-    fanout = F.least(F.ceil(F.col(rows) / F.lit(rows_per_salt)), F.lit(MAX_FANOUT)).cast("int")
+    fanout = F.ceil(F.col(rows) / F.lit(rows_per_salt)).cast("int")
+    frequent = counts.filter(F.col(rows) >= F.lit(min_rows))
+    if frequent.isEmpty():
+        return None
+    share = HEAVY_MIN_SHARE * counts.agg(F.sum(rows)).first()[0]
     found = (
-        counts.filter(F.col(rows) >= F.lit(min_rows))
-        .orderBy(F.desc(rows), key)
-        .limit(limit)
+        frequent.filter(F.col(rows) >= F.lit(share))
         .select(key, F.greatest(fanout, F.lit(2)).alias("_fanout"))
         .collect()
     )

@@ -26,10 +26,12 @@ from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split
 from sparkrec.operators.topk import ITEMS, USERS, top_k_flat, top_k_lists
 from sparkrec.sources import files, model_store
-from sparkrec.sources.review_json import read_review_json, write_json, write_parquet
+from sparkrec.sources.review_json import read_review_json, replace_parquet, write_json
 
 K = 10
 
+SPLIT_SCHEMA = f"{als.USER} int, {als.ITEM} int, {als.RATING} float, side string"
+
 CODED_COLUMNS = ["user_id", "business_id", "user_map_id", "business_map_id", "rating"]
 
 
@@ -160,15 +162,16 @@ class Tuned:
     tuning: DataFrame
 
 
-def tune(coded_ratings: DataFrame, seed: int = als.SEED, ranks=als.RANKS, reg_params=als.REG_PARAMS) -> Tuned:
+def tune(coded_ratings: DataFrame, folder: str, seed: int = als.SEED, ranks=als.RANKS, reg_params=als.REG_PARAMS) -> Tuned:
     """One random 80/20 row split shared by every candidate, then the grid.
 
-    The tagged split is materialised once so that all candidates see exactly
-    the same parts, even if executors are lost.
+    The split is stored once under ``folder``, one part for each side, so that
+    all candidates read exactly the same rows, even if executors are lost.
     """
     spark = coded_ratings.sparkSession
-    tagged = checkpointed(random_split(coded_ratings.select(als.USER, als.ITEM, als.RATING), 0.8, seed))
-    train, test = als.split_parts(tagged)
+    tagged = random_split(coded_ratings.select(als.USER, als.ITEM, als.RATING), 0.8, seed)
+    tagged.write.mode("overwrite").partitionBy("side").parquet(f"{folder}/split")
+    train, test = als.split_parts(spark.read.schema(SPLIT_SCHEMA).parquet(f"{folder}/split"))
     result = als.grid_search(train, test, ranks=ranks, reg_params=reg_params, seed=seed)
     return Tuned(result.best_model, als.tuning_table(spark, result))
 
@@ -287,13 +290,14 @@ def load_or_train(
 
     1. The given dictionaries cover every review id: the given factor tables
        are the model (stored under ``state`` as an MLlib model), no fit.
-    2. A model saved by an earlier run under ``state`` carries a fingerprint
-       of the dictionaries and coded ratings it was trained on; when the
-       current inputs give the same fingerprint it is reused, no fit.
+    2. A model saved by an earlier run under ``state`` carries a fingerprint of
+       the reviews and stored dictionaries it was trained on; when the current
+       inputs give the same one it is reused, without coding a single review.
     3. Otherwise reviews are coded (``coding='extend'``: stored dictionaries
        extended with the next free codes; ``'dense'``: fresh codes 0..n-1),
-       a model is tuned, and model, dictionaries, tuning table and fingerprint
-       are saved under ``state``, the fingerprint last.
+       a model is tuned, and model, tuning table, dictionaries and fingerprint
+       are saved as one new version under ``state``. It counts once the
+       fingerprint, written last, is complete; until then the old one does.
 
     A saved model that exists but cannot be read fails the job.
     """
@@ -304,36 +308,77 @@ def load_or_train(
         )
         return ModelChoice("reused", 0, 0, model, stored_users, stored_businesses)
 
+    if coding not in ("extend", "dense"):
+        raise ValueError(f"coding must be 'extend' or 'dense', not {coding!r}")
+    current = input_fingerprint(reviews, stored_users, stored_businesses, coding)
+    newest = files.newest_version(spark, f"{state}/trained", model_store.FINGERPRINT)
+    if newest is not None:
+        # A stored model must be readable, even if it is about to be replaced.
+        saved = _trained_model(spark, newest)
+        if files.read_text(spark, f"{newest}/{model_store.FINGERPRINT}") == current:
+            return ModelChoice("reused", unknown_u, unknown_b, *saved)
+
     if coding == "extend":
-        coded, users_ext, businesses_ext = extend_and_encode(reviews, stored_users, stored_businesses)
-    elif coding == "dense":
-        coded = prepare_ratings(reviews, f"{state}/prepared")
+        coded, _, _ = extend_and_encode(reviews, stored_users, stored_businesses)
     else:
-        raise ValueError(f"coding must be 'extend' or 'dense', not {coding!r}")
-    current = _fingerprint_json(fingerprint(coded.users, coded.businesses, coded.ratings))
-
-    saved_fp = files.read_text(spark, f"{state}/{model_store.FINGERPRINT}")
-    if saved_fp is not None and saved_fp == current:
-        model = model_store.load_model(spark, f"{state}/{model_store.MODEL}")
-        users = spark.read.parquet(f"{state}/{model_store.USER_DICTIONARY}")
-        businesses = spark.read.parquet(f"{state}/{model_store.BUSINESS_DICTIONARY}")
-        return ModelChoice("reused", unknown_u, unknown_b, model, users, businesses)
-    if saved_fp is None and model_store.model_exists(spark, state):
-        # A stored model must be readable even when it is about to be replaced.
-        model_store.load_model(spark, f"{state}/{model_store.MODEL}")
-
-    # Until the new fingerprint is written, no stored model counts as fitting
-    # any inputs: a run stopped half way through retraining is never reused.
-    files.write_text(spark, f"{state}/{model_store.FINGERPRINT}", "training")
-    tuned = tune(coded.ratings, seed=seed, ranks=ranks, reg_params=reg_params)
-    store_model(state, tuned.model, tuned.tuning)
-    write_parquet(coded.users, f"{state}/{model_store.USER_DICTIONARY}")
-    write_parquet(coded.businesses, f"{state}/{model_store.BUSINESS_DICTIONARY}")
-    files.write_text(spark, f"{state}/{model_store.FINGERPRINT}", current)
-    model = model_store.load_model(spark, f"{state}/{model_store.MODEL}")
-    users = spark.read.parquet(f"{state}/{model_store.USER_DICTIONARY}")
-    businesses = spark.read.parquet(f"{state}/{model_store.BUSINESS_DICTIONARY}")
-    return ModelChoice("trained", unknown_u, unknown_b, model, users, businesses)
+        coded = prepare_ratings(reviews, f"{state}/prepared")
+    tuned = tune(coded.ratings, state, seed=seed, ranks=ranks, reg_params=reg_params)
+    version = files.new_version(f"{state}/trained")
+    store_model(version, tuned.model, tuned.tuning)
+    coded.users.write.parquet(f"{version}/{model_store.USER_DICTIONARY}")
+    coded.businesses.write.parquet(f"{version}/{model_store.BUSINESS_DICTIONARY}")
+    files.write_text(spark, f"{version}/{model_store.FINGERPRINT}", current)
+    return ModelChoice("trained", unknown_u, unknown_b, *_trained_model(spark, version))
+
+
+def _trained_model(spark: SparkSession, version: str) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """Model, user dictionary and business dictionary of one stored version."""
+    return (
+        model_store.load_model(spark, f"{version}/{model_store.MODEL}"),
+        spark.read.parquet(f"{version}/{model_store.USER_DICTIONARY}"),
+        spark.read.parquet(f"{version}/{model_store.BUSINESS_DICTIONARY}"),
+    )
+
+
+def input_fingerprint(reviews: DataFrame, users: DataFrame, businesses: DataFrame, coding: str) -> str:
+    """A text that changes with any rating, dictionary row or the way of coding."""
+    parts = multiset_digests(
+        {
+            "ratings": (reviews, ["user_id", "business_id", "stars"]),
+            "users": (users, ["user_id", "user_map_id"]),
+            "businesses": (businesses, ["business_id", "business_map_id"]),
+        }
+    )
+    written = [f"{name}:{p['rows']}:{p['sum1'] or 0}:{p['sum2'] or 0}" for name, p in sorted(parts.items())]
+    return "|".join([coding, *written])
+
+
+def prepare_with_feed(
+    reviews: DataFrame, feed_ratings: DataFrame, users: DataFrame, businesses: DataFrame, feed_codes: DataFrame, out_dir: str
+) -> Coded:
+    """Coded ratings of the dump and the feed together, under one dictionary.
+
+    Ids keep their stored codes, then those the feed stream has given
+    (``feed_codes``: kind, id, code); ids new to both get the next free ones. Both
+    extended dictionaries and the coded ratings are stored under ``out_dir``.
+    """
+
+    def known(stored: DataFrame, kind: str, key: str, code: str) -> DataFrame:
+        given = feed_codes.filter(F.col("kind") == kind).select(F.col("id").alias(key), F.col("code").alias(code))
+        return stored.select(key, F.col(code).cast("int").alias(code)).unionByName(given)
+
+    ratings = reviews.select("user_id", "business_id", "stars").unionByName(
+        feed_ratings.select("user_id", "business_id", F.col("rating").cast("double").alias("stars"))
+    )
+    coded, _, _ = extend_and_encode(
+        ratings,
+        known(users, "user", "user_id", "user_map_id"),
+        known(businesses, "business", "business_id", "business_map_id"),
+    )
+    replace_parquet(coded.users, f"{out_dir}/user_dictionary")
+    replace_parquet(coded.businesses, f"{out_dir}/business_dictionary")
+    write_json(coded.ratings.select("user_map_id", "business_map_id", "rating"), f"{out_dir}/ratings")
+    return coded
 
 
 def train_and_rank(coded_ratings: DataFrame, state: str, k: int = K, seed: int = als.SEED) -> DataFrame:
@@ -341,6 +386,6 @@ def train_and_rank(coded_ratings: DataFrame, state: str, k: int = K, seed: int =
 
     Both top-k lists are computed in full (materialised), not only planned.
     """
-    tuned = tune(coded_ratings, seed=seed)
+    tuned = tune(coded_ratings, state, seed=seed)
     store_model(state, tuned.model, tuned.tuning)
     return checkpointed(flat_lists_on_codes(tuned.model, k))

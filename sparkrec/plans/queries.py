@@ -25,7 +25,7 @@ from sparkrec.plans import jobs
 from sparkrec.sources import files, model_store, tables
 from sparkrec.sources.coded_ratings import read_coded_ratings
 from sparkrec.sources.jdbc import DEFAULT_URL, write_table
-from sparkrec.sources.review_json import parse_review_payloads, write_json, write_parquet_after_success
+from sparkrec.sources.review_json import parse_review_payloads, replace_parquet, write_json
 from sparkrec.streaming.feed import FeedPipeline, split_feed, unknown_feed_ids
 
 # ------------------------------------------------------------------ sources
@@ -82,8 +82,7 @@ def business_dictionary(spark: SparkSession, tables_root: str) -> DataFrame:
 def _extended(spark: SparkSession, tables_root: str, key: str, code: str, stored: DataFrame, job: str) -> DataFrame:
     keys = distinct_keys(tables.reviews(spark, tables_root, [key]), key)
     path = f"{state_dir(spark, tables_root, job)}/dictionary"
-    write_parquet_after_success(extend_dictionary(stored, keys, key, code), path)
-    return spark.read.parquet(path)
+    return replace_parquet(extend_dictionary(stored, keys, key, code), path)
 
 
 def extend_user_dictionary(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -115,6 +114,19 @@ def _review_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
+def incremental_prepare_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Coded ratings of the dump plus the feed, so that a stored model keeps its meaning."""
+    feed = _pipeline(spark, tables_root, CODING_STREAM, coded=True)
+    return jobs.prepare_with_feed(
+        _review_ratings(spark, tables_root),
+        feed.ratings(),
+        tables.user_codes(spark, tables_root),
+        tables.business_codes(spark, tables_root),
+        feed.new_codes(),
+        state_dir(spark, tables_root, "incremental_prepare_job"),
+    ).ratings.select(*jobs.CODED_COLUMNS)
+
+
 def prepare_ratings_job(spark: SparkSession, tables_root: str) -> DataFrame:
     """Dense dictionaries and coded ratings, each written as a JSON folder."""
     out = state_dir(spark, tables_root, "prepare_ratings_job")
@@ -380,7 +392,7 @@ def als_grid_search(spark: SparkSession, tables_root: str) -> DataFrame:
     """Twelve (rank, regularisation) fits on one split; the lowest RMSE is chosen."""
     state = state_dir(spark, tables_root, "als_grid_search")
     coded = jobs.prepare_ratings(_review_ratings(spark, tables_root), f"{state}/prepared")
-    tuned = jobs.tune(coded.ratings)
+    tuned = jobs.tune(coded.ratings, state)
     jobs.store_model(state, tuned.model, tuned.tuning)
     return spark.read.schema(
         "rank int, reg_param double, grid_pos int, rmse double, test_rows_dropped bigint, chosen boolean"
@@ -394,8 +406,9 @@ def holdout_evaluation(spark: SparkSession, tables_root: str) -> DataFrame:
     tagged = checkpointed(random_split(coded.ratings.select(als.USER, als.ITEM, als.RATING), 0.8, als.SEED))
     train, test = als.split_parts(tagged)
     model = als.fit(train, rank=10, reg_param=0.1)
-    ev = als.evaluate(model, test)
-    mean_rmse = als.mean_baseline(train, test, model)
+    heavy = als.heavy_sides(test)
+    ev = als.evaluate(model, test, heavy)
+    mean_rmse = als.mean_baseline(train, test, model, heavy)
     train_rows = train.count()
     schema = "train_rows bigint, test_rows bigint, test_rows_dropped bigint, rmse double, mean_rmse double"
     return spark.createDataFrame(
@@ -406,6 +419,10 @@ def holdout_evaluation(spark: SparkSession, tables_root: str) -> DataFrame:
 # ------------------------------------------------------------------ feed
 
 
+# One stream codes new ids; every query that needs its codes resumes it.
+CODING_STREAM = "feed_coding"
+
+
 def _pipeline(spark: SparkSession, tables_root: str, job: str, coded: bool = False, reviews: bool = False) -> FeedPipeline:
     state = state_dir(spark, tables_root, job)
     pipeline = FeedPipeline(
@@ -432,12 +449,12 @@ def feed_stream_quarantine(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def feed_stream_coded_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
     """Valid feed ratings with ids coded, new ids coded on arrival."""
-    return _pipeline(spark, tables_root, "feed_stream_coded_ratings", coded=True).coded().drop("batch_id")
+    return _pipeline(spark, tables_root, CODING_STREAM, coded=True).coded().drop("batch_id")
 
 
 def feed_stream_dictionary_upsert(spark: SparkSession, tables_root: str) -> DataFrame:
     """Stored dictionary rows plus the codes the stream gave new ids."""
-    return _pipeline(spark, tables_root, "feed_stream_dictionary_upsert", coded=True).dictionary()
+    return _pipeline(spark, tables_root, CODING_STREAM, coded=True).dictionary()
 
 
 def feed_append_reviews(spark: SparkSession, tables_root: str) -> DataFrame:

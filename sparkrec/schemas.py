@@ -65,18 +65,3 @@ BUSINESS_DICTIONARY = T.StructType(
         T.StructField("business_map_id", T.IntegerType()),
     ]
 )
-
-CODED_RATING = T.StructType(
-    [
-        T.StructField("user_map_id", T.IntegerType()),
-        T.StructField("business_map_id", T.IntegerType()),
-        T.StructField("rating", T.FloatType()),
-    ]
-)
-
-FACTORS = T.StructType(
-    [
-        T.StructField("id", T.IntegerType()),
-        T.StructField("features", T.ArrayType(T.FloatType())),
-    ]
-)

@@ -1,12 +1,13 @@
 """Small file-system helpers on the Hadoop FileSystem of the session.
 
 They work for any URI the cluster can read (HDFS, object stores, local).
-Stored outputs are replaced with Spark's overwrite mode; the only folders
-removed here are staging folders that the same run created.
+Outputs that can be computed again are replaced with Spark's overwrite mode;
+those that later runs depend on are kept in versions. Nothing is removed here.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,18 +37,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def staging_path(target: str) -> str:
-    """A fresh sibling folder, created by the caller in this run, to write a
-    result into before it replaces ``target``."""
-    target = target.rstrip("/")
-    return f"{target}.__staging-{uuid.uuid4().hex[:12]}"
+def new_version(path: str) -> str:
+    """A new folder under ``path`` that sorts behind all earlier versions."""
+    return f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this run created itself."""
-    fs, jpath = _fs_and_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+def newest_version(spark: SparkSession, path: str, finished: str = "") -> str | None:
+    """The last version under ``path`` that is complete.
+
+    ``finished`` names the folder inside a version that its writer fills last.
+    """
+    versions = [f"{path.rstrip('/')}/{n}" for n in list_names(spark, path) if n.startswith("version-")]
+    return next((v for v in reversed(versions) if is_complete(spark, f"{v}/{finished}")), None)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -22,27 +22,31 @@ DOC_EMPTY = "empty"
 DOC_MALFORMED = "malformed"
 
 
+# Closes the array that a payload is wrapped in: whatever follows a payload's
+# first value then either breaks the array or moves this mark.
+_END = "end of payload \u241c"
+
+
 def classify_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``doc_status`` and ``records`` (array of parsed records) to ``df``.
 
-    ``empty``: null or blank text. ``malformed``: not valid JSON, or JSON that
-    is neither an object nor a non-empty array of objects. ``ok`` otherwise.
+    ``empty``: null or empty text. ``malformed``: not exactly one JSON value, or
+    one that is neither an object nor a non-empty array of objects; ``records`` is
+    then null. ``ok`` otherwise.
     """
     text = F.col(payload)
-    records = F.from_json(text, schemas.REVIEW_JSON_DOCUMENT, JSON_OPTIONS)
-    strictly_valid = F.try_parse_json(text).isNotNull()
+    wrapped = F.when(text.rlike(r"^\s*[\[{]"), F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    # One-element arrays bind each parsed value, so that no text is parsed twice.
+    values = F.array(F.from_json(wrapped, "array<string>", JSON_OPTIONS))
+    single = F.filter(values, lambda v: (F.size(v) == 2) & (F.get(v, F.lit(1)) == _END))
+    parsed = F.transform(single, lambda v: F.from_json(F.get(v, F.lit(0)), schemas.REVIEW_JSON_DOCUMENT, JSON_OPTIONS))
+    usable = F.filter(parsed, lambda records: (F.size(records) > 0) & ~F.exists(records, lambda r: r.isNull()))
     status = (
-        F.when(text.isNull() | (F.regexp_replace(text, r"\s+", "") == ""), F.lit(DOC_EMPTY))
-        .when(
-            ~strictly_valid
-            | records.isNull()
-            | (F.size(records) == 0)
-            | F.exists(records, lambda r: r.isNull()),
-            F.lit(DOC_MALFORMED),
-        )
+        F.when(text.isNull() | (text == ""), F.lit(DOC_EMPTY))
+        .when(F.col("records").isNull(), F.lit(DOC_MALFORMED))
         .otherwise(F.lit(DOC_OK))
     )
-    return df.withColumn("records", records).withColumn("doc_status", status)
+    return df.withColumn("records", F.get(usable, F.lit(0))).withColumn("doc_status", status)
 
 
 def typed_record_columns(record: Column) -> list[Column]:
@@ -62,15 +66,14 @@ def typed_record_columns(record: Column) -> list[Column]:
 
 def explode_records(classified: DataFrame, keep: list[str]) -> DataFrame:
     """One row per record of each ``ok`` document, with ``record_index``."""
-    ok = classified.filter(F.col("doc_status") == DOC_OK)
-    exploded = ok.select(*keep, F.posexplode("records").alias("record_index", "record"))
+    exploded = classified.select(*keep, F.posexplode("records").alias("record_index", "record"))
     return exploded.select(*keep, F.col("record_index").cast("int").alias("record_index"), *typed_record_columns(F.col("record")))
 
 
 def parse_review_payloads(feed: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
     """Typed review records from a column of JSON documents.
 
-    Null, blank, invalid and wrongly shaped documents yield no rows; nothing
+    Null, empty, invalid and wrongly shaped documents yield no rows; nothing
     else is validated.
     """
     keep = keep if keep is not None else ["feed_id"]
@@ -78,13 +81,15 @@ def parse_review_payloads(feed: DataFrame, payload: str = "payload", keep: list[
 
 
 def read_review_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON review dump (JSON Lines or a one-line array per file).
+    """Read a JSON review dump: on each line one record or an array of them.
 
-    The declared schema is applied directly; the nine fields follow the same
-    typing rules as feed payloads.
+    Lines follow the same rules as feed payloads, but an invalid one fails the
+    job. Empty lines are skipped.
     """
-    raw = spark.read.schema(schemas.REVIEW_JSON_RECORD).options(**JSON_OPTIONS).json(path)
-    return raw.select(*typed_record_columns(F.struct(*[F.col(c) for c in raw.columns])))
+    lines = classify_documents(spark.read.text(path).filter(F.col("value") != ""), "value")
+    invalid = F.raise_error(F.concat(F.lit("not a review record: "), F.substring("value", 1, 200)))
+    checked = F.when(F.col("doc_status") == DOC_OK, F.col("records")).otherwise(invalid)
+    return lines.select(F.explode(checked).alias("record")).select(*typed_record_columns(F.col("record")))
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -92,22 +97,20 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a Parquet folder, replacing the old one."""
-    df.write.mode("overwrite").parquet(path)
+def replace_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version under ``path`` and read it back.
 
+    Readers take the newest version whose write has finished, so a write that
+    fails at any point leaves the one before in place. Older versions stay, and so
+    do the results that still read them.
+    """
+    version = files.new_version(path)
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
 
-def write_parquet_after_success(df: DataFrame, path: str) -> None:
-    """Replace the Parquet folder at ``path`` only once ``df`` is fully computed.
 
-    ``df`` (whose checks may fail the job) is first written to a staging
-    folder created by this run; only then is the target overwritten from it,
-    and the staging folder removed. A failure leaves the old content as it was.
-    """
-    spark = df.sparkSession
-    staged = files.staging_path(path)
-    try:
-        df.write.parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    finally:
-        files.remove_own(spark, staged)
+def read_newest_parquet(spark: SparkSession, path: str) -> DataFrame:
+    version = files.newest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"nothing stored under {path}")
+    return spark.read.parquet(version)

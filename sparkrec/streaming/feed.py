@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from sparkrec import schemas
 from sparkrec.config import checkpointed
 from sparkrec.operators.dictionary import dense_codes
+from sparkrec.operators.skew import count_heavy_keys, salted_join
 from sparkrec.sources import files
 from sparkrec.sources.review_json import DOC_OK, classify_documents, explode_records
 
@@ -202,14 +203,14 @@ class FeedPipeline:
         """Largest code per kind given before ``batch_id``.
 
         Each batch records its high-water marks in a small table, so a batch
-        reads them instead of scanning the whole dictionary.
+        reads those of the last one instead of scanning the whole dictionary.
         """
         tops = {USER: None, BUSINESS: None}
         tops.update(self._stored_top_codes())
-        marks = self.read_table("top_codes", TOP_CODES_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
-        for row in marks.groupBy("kind").agg(F.max("code").alias("m")).collect():
-            if row["m"] is not None and (tops.get(row["kind"]) is None or row["m"] > tops[row["kind"]]):
-                tops[row["kind"]] = row["m"]
+        batches = [int(n.split("=")[1]) for n in files.list_names(self.spark, self.table("top_codes")) if "=" in n]
+        if earlier := [b for b in batches if b < batch_id]:
+            marks = self.spark.read.schema(TOP_CODES_SCHEMA).parquet(f"{self.table('top_codes')}/batch_id={max(earlier)}")
+            tops.update({r["kind"]: r["code"] for r in marks.collect() if r["code"] is not None})
         return tops
 
     def _code_batch(self, valid: DataFrame, batch_id: int) -> None:
@@ -235,11 +236,14 @@ class FeedPipeline:
             count_new = new.count()
             marks.append((kind, start + count_new - 1 if count_new else top))
             batch_codes.append(hits.unionByName(new.select("id", "code")))
-        self._write(fresh[0].unionByName(fresh[1]), "dictionary", batch_id)
+        new_codes = fresh[0].unionByName(fresh[1])
+        if not new_codes.isEmpty():
+            self._write(new_codes, "dictionary", batch_id)
         self._write(self.spark.createDataFrame(marks, TOP_CODES_SCHEMA), "top_codes", batch_id)
         user_codes = batch_codes[0].select(F.col("id").alias("user_id"), F.col("code").alias("user_map_id"))
         business_codes = batch_codes[1].select(F.col("id").alias("business_id"), F.col("code").alias("business_map_id"))
-        coded = valid.join(user_codes, "user_id", "left").join(business_codes, "business_id", "left")
+        coded = salted_join(valid, user_codes, "user_id", count_heavy_keys(valid, "user_id"))
+        coded = salted_join(coded, business_codes, "business_id", count_heavy_keys(valid, "business_id"))
         missing = F.col("user_map_id").isNull() | F.col("business_map_id").isNull()
         coded = coded.withColumn(
             "user_map_id",

@@ -21,19 +21,12 @@ def _no_constants(name):
     raise _Reject(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _Reject("duplicate key")
-    return dict(pairs)
-
-
 def parse_document(payload):
     """('empty' | 'malformed' | 'ok', records)."""
-    if payload is None or payload.strip() == "":
+    if payload is None or payload == "":
         return "empty", []
     try:
-        doc = json.loads(payload, parse_constant=_no_constants, object_pairs_hook=_no_duplicates)
+        doc = json.loads(payload, parse_constant=_no_constants)
     except (ValueError, RecursionError):
         return "malformed", []
     if isinstance(doc, dict):

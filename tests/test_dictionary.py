@@ -158,13 +158,15 @@ def test_recommended_settings_scale_with_input():
 
 
 def test_failed_replacement_keeps_the_old_content(spark, scratch):
-    from sparkrec.sources.review_json import write_parquet_after_success
+    from sparkrec.sources.review_json import read_newest_parquet, replace_parquet
 
     target = f"{scratch}/kept_dictionary"
     good = spark.createDataFrame([("a", 0), ("b", 1)], "k string, c int")
-    write_parquet_after_success(good, target)
+    first = replace_parquet(good, target)
     bad = good.withColumn("c", int_code(F.col("c") - F.lit(5), "c"))
     with pytest.raises(Exception, match="negative"):
-        write_parquet_after_success(bad, target)
-    assert sorted(map(tuple, spark.read.parquet(target).collect())) == [("a", 0), ("b", 1)]
-    assert not [n for n in os.listdir(scratch) if n.startswith("kept_dictionary.__staging")]
+        replace_parquet(bad, target)
+    assert sorted(map(tuple, read_newest_parquet(spark, target).collect())) == [("a", 0), ("b", 1)]
+    replace_parquet(good.limit(1), target)
+    assert read_newest_parquet(spark, target).count() == 1
+    assert first.count() == 2

@@ -41,6 +41,13 @@ ODD_PAYLOADS = [
     (21, "{'user_id':'u15','business_id':'b15','stars':3}"),
     (22, '{"user_id":"u16","business_id":"b16","stars":0}'),
     (23, '{"user_id":"u17","business_id":"b17","stars":true}'),
+    (24, '{"user_id":"u18","business_id":"b18","stars":3}{"user_id":"u19","business_id":"b19","stars":3}'),
+    (25, '{"user_id":"u20","business_id":"b20","stars":3} x'),
+    (26, '{"user_id":"u21","business_id":"b21","stars":3}]'),
+    (27, '{"user_id":"u22","business_id":"b22","stars":3}}'),
+    (28, '{"user_id":"u23","business_id":"b23","stars":3,"more":1,"more":{"a":1,"a":2}}'),
+    (29, ' {"user_id":"u24","business_id":"b24","stars":3} \n'),
+    (30, '{"user_id":"u25","business_id":"b25","stars":3},{"user_id":"u26","business_id":"b26","stars":3}'),
 ]
 
 

@@ -267,48 +267,39 @@ def test_empty_training_part_is_a_clear_error(spark):
         als.grid_search(empty, test, ranks=(2,), reg_params=(0.1,))
 
 
-def test_salted_solver_solves_the_same_equations(spark):
-    from sparkrec.operators.salted_als import fit_salted
+def test_block_count_depends_on_rows_alone():
+    counts = {1: 1, 250_000: 1, 250_001: 2, 2_500_000: 10, 90_000_000: 10, 100_000_001: 11, 10**10: 1000}
+    assert {rows: als.block_count(rows) for rows in counts} == counts
 
-    ratings = spark.createDataFrame(GOLDEN, "user_map_id int, business_map_id int, rating float")
-    # Every id counts as heavy here, so every solve is split over salts.
-    model = fit_salted(ratings, rank=3, reg_param=0.1, max_iter=10, min_rows=1, rows_per_salt=1)
-    users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
-    items = {r.id: np.array(r.features, dtype=np.float64) for r in model.itemFactors.collect()}
-    assert set(users) == {0, 1, 2} and set(items) == {0, 1, 2, 3}
-    for u, x in users.items():
-        rows = [(i, r) for uu, i, r in GOLDEN if uu == u]
-        y = np.array([items[i] for i, _ in rows])
-        r = np.array([v for _, v in rows])
-        lhs = y.T @ y + 0.1 * len(rows) * np.eye(3)
-        assert np.linalg.norm(lhs @ x - y.T @ r) / np.linalg.norm(y.T @ r) < 1e-3
-    assert model.getUserCol() == "user_map_id" and model.getItemCol() == "business_map_id"
 
+def test_evaluation_splits_frequent_ids_without_changing_the_result(spark):
+    rows = [(0, i % 7, 3.0 + i % 2) for i in range(200)] + [(i % 9, 0, 2.0) for i in range(100)]
+    ratings = spark.createDataFrame(rows, "user_map_id int, business_map_id int, rating float")
+    model = als.fit(ratings, rank=2)
+    heavy = als.heavy_sides(ratings, min_rows=50, rows_per_salt=20)
+    assert heavy[0].count() == heavy[1].count() == 1
+    assert als.evaluate(model, ratings, heavy).rmse == pytest.approx(als.evaluate(model, ratings).rmse, rel=1e-9)
 
-def test_salted_solver_recovers_planted_signal_and_auto_keeps_mllib(spark):
-    from sparkrec.operators.salted_als import fit_salted
 
-    # Made-up rank-2 ratings, as in the planted-signal test above.
-    pairs = spark.range(200).withColumnRenamed("id", "u").crossJoin(spark.range(120).withColumnRenamed("id", "i"))
-    pairs = pairs.filter(F.pmod(F.xxhash64("u", "i"), F.lit(10)) < 4)
-    ratings = pairs.select(
-        F.col("u").cast("int").alias("user_map_id"),
-        F.col("i").cast("int").alias("business_map_id"),
-        (F.lit(1) + F.pmod("u", F.lit(3)) * F.pmod("i", F.lit(3))).cast("float").alias("rating"),
-    )
-    tagged = random_split(ratings, 0.8, seed=3).cache()
-    train, test = als.split_parts(tagged)
-    assert not als.use_salted_solver(train, "auto")
-    model = fit_salted(train, rank=5, reg_param=0.01, max_iter=10, min_rows=50, rows_per_salt=20)
-    assert als.evaluate(model, test).rmse < 0.2
-
-
-def test_grid_search_can_run_on_the_salted_solver(spark):
-    ratings = spark.createDataFrame(GOLDEN * 4, "user_map_id int, business_map_id int, rating float")
-    train, test = ratings, spark.createDataFrame([(0, 1, 3.0), (9, 9, 1.0)], "user_map_id int, business_map_id int, rating float")
-    result = als.grid_search(train, test, ranks=(2,), reg_params=(0.1,), solver="salted")
-    assert len(result.table) == 1 and result.table[0]["chosen"]
-    assert result.table[0]["test_rows_dropped"] == 1
-    assert np.isfinite(result.table[0]["rmse"])
-    with pytest.raises(ValueError, match="solver"):
-        als.grid_search(train, test, ranks=(2,), reg_params=(0.1,), solver="other")
+def test_unreadable_model_fails_even_when_inputs_changed(spark, scratch):
+    # Made-up reviews and dictionaries.
+    reviews = spark.createDataFrame([("ua", "bw", 5.0), ("ub", "bx", 3.0)] * 10, "user_id string, business_id string, stars double")
+    users = spark.createDataFrame([("ua", 0)], "user_id string, user_map_id int")
+    businesses = spark.createDataFrame([("bw", 0)], "business_id string, business_map_id int")
+    factors = spark.createDataFrame([(0, [1.0])], "id bigint, features array<float>")
+    state = f"{scratch}/unreadable"
+
+    def run(df):
+        return jobs.load_or_train(spark, df, users, businesses, factors, factors, state, "dense", ranks=(2,), reg_params=(0.1,))
+
+    assert run(reviews).decision == "trained"
+    prepared = os.stat(f"{state}/prepared/ratings").st_mtime_ns
+    assert run(reviews).decision == "reused"
+    assert os.stat(f"{state}/prepared/ratings").st_mtime_ns == prepared
+    (version,) = os.listdir(f"{state}/trained")
+    for name in os.listdir(f"{state}/trained/{version}/model/metadata"):
+        if name.startswith("part-"):
+            with open(f"{state}/trained/{version}/model/metadata/{name}", "w") as file:
+                file.write("deliberately broken for this test")
+    with pytest.raises(Exception):
+        run(reviews.union(reviews))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -69,8 +70,12 @@ def test_holdout_evaluation_laws(spark, sf01):
     assert row.train_rows + row.test_rows == n
     assert abs(row.train_rows / n - 0.8) <= 4 * (0.16 / n) ** 0.5
     assert 0 <= row.test_rows_dropped <= row.test_rows
-    if row.test_rows - row.test_rows_dropped >= 1000:
-        assert row.rmse < row.mean_rmse
+    assert row.rmse < row.mean_rmse
+
+
+def test_chosen_model_beats_the_mean(spark, sf01):
+    best = next(r for r in q.als_grid_search(spark, sf01).collect() if r.chosen)
+    assert best.rmse < q.holdout_evaluation(spark, sf01).first().mean_rmse
 
 
 def _valid_feed_records(folder):
@@ -103,16 +108,43 @@ def test_feed_coded_ratings_and_dictionary(spark, request, root):
         assert {i for (k, i), (_, is_new) in dictionary.items() if k == kind and is_new} == new_ids
     coded = {(r.feed_id, r.record_index): (r.user_map_id, r.business_map_id, r.rating) for r in q.feed_stream_coded_ratings(spark, folder).collect()}
     assert len(coded) == len(valid)
-    # Codes in the coded stream come from the same stored dictionaries; new ids
-    # may be numbered differently by a separate run of the stream, so only
-    # stored ids are compared by value.
     for fid, idx, _, t in valid:
-        u, b, rating = coded[(fid, idx)]
-        assert rating == t["stars"]
-        if t["user_id"] in stored["user"]:
-            assert u == stored["user"][t["user_id"]]
-        if t["business_id"] in stored["business"]:
-            assert b == stored["business"][t["business_id"]]
+        codes = dictionary["user", t["user_id"]][0], dictionary["business", t["business_id"]][0]
+        assert coded[(fid, idx)] == (*codes, t["stars"])
+
+
+def test_coding_queries_agree_when_files_arrive_between_them(spark, sf001, scratch):
+    feed = pq.read_table(os.path.join(sf001, "review_feed.parquet"))
+    folder = f"{scratch}/growing_feed"
+    os.makedirs(f"{folder}/review_feed.parquet")
+    for name in ("user_codes", "business_codes"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder)
+    half = len(feed) // 2
+    pq.write_table(feed.slice(half), f"{folder}/review_feed.parquet/1.parquet")
+    before = {(r.kind, r.id): r.code for r in q.feed_stream_dictionary_upsert(spark, folder).collect()}
+    pq.write_table(feed.slice(0, half), f"{folder}/review_feed.parquet/2.parquet")
+    coded = q.feed_stream_coded_ratings(spark, folder).collect()
+    after = {(r.kind, r.id): r.code for r in q.feed_stream_dictionary_upsert(spark, folder).collect()}
+    assert before.items() < after.items()
+    ids = {(r.feed_id, r.record_index): r for r in q.feed_stream_ratings(spark, folder).collect()}
+    assert len(coded) == len(ids)
+    for r in coded:
+        record = ids[r.feed_id, r.record_index]
+        assert after["user", record.user_id] == r.user_map_id
+        assert after["business", record.business_id] == r.business_map_id
+
+
+def test_incremental_preparation_shares_one_dictionary(spark, sf001):
+    rows = q.incremental_prepare_job(spark, sf001).collect()
+    assert len(rows) == q.feed_append_reviews(spark, sf001).count()
+    given = {(r.kind, r.id): r.code for r in q.feed_stream_dictionary_upsert(spark, sf001).collect()}
+    for kind, key, code in (("user", "user_id", "user_map_id"), ("business", "business_id", "business_map_id")):
+        codes = {r[key]: r[code] for r in rows}
+        assert len(set(codes.values())) == len(codes)
+        assert all(given.get((kind, i), c) == c for i, c in codes.items())
+        stored = [r[code] for r in _table(sf001, f"{kind}_codes")]
+        new = sorted(c for i, c in codes.items() if c > max(stored))
+        assert new == list(range(max(stored) + 1, max(stored) + 1 + len(new)))
 
 
 def test_feed_ratings_match_python(spark, sf01):
