@@ -23,9 +23,11 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 # How byte-level tokenizers cut a text before merging: contractions, then words,
 # numbers and symbol runs with one leading space, then white space.
@@ -35,9 +37,10 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 PLAIN_PIECES = rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+"
 NOT_PLAIN = rf"[^\t-\r -~{_LETTERS}]"
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 KEPT_PIECE_BYTES = 64
-KEPT_PAIRS = 2_000_000
+KEPT_PAIRS = 500_000
+_ROWS_AT_ONCE = 256  # encoded lists held at a time
 
 
 def byte_letters() -> dict[str, str]:
@@ -214,15 +217,21 @@ def round_trip(docs: DataFrame, definition: str, key: str = "doc_id", text: str
 
 
 def encode_documents(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each text in an added column ``ids``."""
+    """``docs`` with the token ids of each text in an added column ``ids``, which replaces one of that name."""
+    docs = docs.drop(ids)
+    schema = StructType([*docs.schema.fields, StructField(ids, ArrayType(IntegerType()))])
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(definition)
-        for texts in batches:
-            yield pd.Series([bpe.encode(value or "").astype(np.int32) for value in texts])
-
-    return docs.withColumn(ids, encoded(F.col(text)))
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                rows = batch.slice(at, _ROWS_AT_ONCE)
+                found = [bpe.encode(value or "") for value in rows.column(text).to_pylist()]
+                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int32))
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=schema.names)
+
+    return docs.mapInArrow(encoded, schema)
 
 
 def decode_documents(docs: DataFrame, definition: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
