@@ -143,9 +143,10 @@ def fit_languages(
         docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
         .join(F.broadcast(sample), "id")
         .select("language", features("text").alias("features"))
-        .dropna()
         .collect()
     )
+    # Filtered here: as a condition, the features would be computed before the join, for all rows.
+    rows = [r for r in rows if r.features is not None]
     rows.sort(key=lambda r: (r.language, r.features))  # the same model whatever order rows arrive in
     languages = np.array([r.language for r in rows])
     x = np.array([np.frombuffer(r.features, dtype=np.float32) for r in rows])
