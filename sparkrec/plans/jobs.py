@@ -19,12 +19,14 @@ from sparkrec import schemas
 from sparkrec.config import checkpointed
 from sparkrec.functions.hashing import multiset_digests
 from sparkrec.operators import als
-from sparkrec.operators.decode import decode_lists, pack_lists
+from sparkrec.operators.decode import decode_lists, pack_lists, require_codes
 from sparkrec.operators.dictionary import buckets_for, counts_of, dense_codes, extend_dictionary, ids_per_kind, keyed_counts
 from sparkrec.operators.encode import encode_ratings, typed_ratings
-from sparkrec.operators.skew import heavy_keys
+from sparkrec.operators.fold_in import fold_in
+from sparkrec.operators.scoring import common_rank, keyed_factors
+from sparkrec.operators.skew import count_heavy_keys, heavy_keys, salted_join
 from sparkrec.operators.split import random_split
-from sparkrec.operators.topk import ITEMS, USERS, top_k_flat, top_k_lists
+from sparkrec.operators.topk import ITEMS, USERS, nearest_lists, top_k_flat, top_k_lists, unit_factors
 from sparkrec.sources import files, model_store
 from sparkrec.sources.review_json import read_review_json, replace_parquet, write_json
 
@@ -243,6 +245,60 @@ def serve_lists(model: ALSModel, users: DataFrame, businesses: DataFrame, out_di
     return u.select(*cols).unionByName(i.select(*cols))
 
 
+def similar_businesses(item_factors: DataFrame, businesses: DataFrame, model_path: str, k: int = K) -> DataFrame:
+    """business_id, pos, similar_business_id, similarity: the nearest others by cosine.
+
+    Businesses whose factors are all zero have no direction and take no part.
+    """
+    require_codes(item_factors, businesses, "business_map_id")
+    spark, unit = item_factors.sparkSession, unit_factors(item_factors)
+    model = model_store.model_from_factors(spark, unit, unit, model_path, common_rank(item_factors, item_factors))
+    targets = businesses.withColumnRenamed("business_id", "similar_business_id")
+    return decode_lists(
+        checkpointed(nearest_lists(model, k)),
+        businesses, "business_id", "business_map_id",
+        targets, "similar_business_id", "business_map_id",
+    ).withColumnRenamed("score", "similarity")
+
+
+def recommend_new_users(
+    ratings: DataFrame,
+    users: DataFrame,
+    businesses: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    out_dir: str,
+    k: int = K,
+) -> DataFrame:
+    """user_id, pos, business_id, score for users without factors, by folding them in.
+
+    Writes the lists as packed JSON (``lists``) and the new users who rated no
+    business with factors, and so get no list (``without_list``), under ``out_dir``.
+    The stored model stays as it is.
+    """
+    require_codes(user_factors, users, "user_map_id")
+    require_codes(item_factors, businesses, "business_map_id")
+    rank = common_rank(user_factors, item_factors)
+    known = keyed_factors(users, user_factors, "user_id", "user_map_id", "features").filter("features_known")
+    rated = keyed_factors(businesses, item_factors, "business_id", "business_map_id", "features").filter("features_known")
+    # One row for each user and business first: repeats are settled before any join.
+    pairs = ratings.groupBy("user_id", "business_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("total")
+    )
+    pairs = checkpointed(pairs.join(known.select("user_id"), "user_id", "left_anti"))
+    usable = salted_join(
+        pairs, rated.select("business_id", "features"), "business_id", count_heavy_keys(pairs, "business_id"), how="inner"
+    )
+    vectors = checkpointed(fold_in(usable, "user_id", rank))
+    coded = checkpointed(dense_codes(vectors.select("user_id"), "user_id", "user_map_id"))
+    factors = vectors.join(coded, "user_id").select(F.col("user_map_id").alias("id"), "features")
+    model = model_store.model_from_factors(ratings.sparkSession, factors, item_factors, f"{out_dir}/folded_in", rank)
+    lists = checkpointed(decoded_user_lists(model, coded, businesses, k))
+    write_json(pack_lists(lists, "user_id", "business_id"), f"{out_dir}/lists")
+    write_json(pairs.select("user_id").distinct().join(coded, "user_id", "left_anti"), f"{out_dir}/without_list")
+    return lists
+
+
 # ---------------------------------------------------------------- model choice
 
 

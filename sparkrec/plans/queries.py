@@ -315,6 +315,25 @@ def decode_item_lists(spark: SparkSession, tables_root: str) -> DataFrame:
     return jobs.decoded_item_lists(model, users, businesses)
 
 
+def similar_businesses(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The ten businesses most like each one, by the cosine of their factors."""
+    return jobs.similar_businesses(
+        tables.item_factors(spark, tables_root),
+        tables.business_codes(spark, tables_root),
+        f"{state_dir(spark, tables_root, 'similar_businesses')}/unit_{model_store.MODEL}",
+    )
+
+
+def recommend_new_users_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Ten best businesses for users unknown to the stored model, from their own ratings."""
+    valid, _ = split_feed(tables.review_feed(spark, tables_root))
+    columns = ["user_id", "business_id", "rating"]
+    ratings = type_ratings(_review_ratings(spark, tables_root)).select(*columns).unionByName(valid.select(*columns))
+    return jobs.recommend_new_users(
+        ratings, *_stored_inputs(spark, tables_root), state_dir(spark, tables_root, "recommend_new_users_job")
+    )
+
+
 def _served(spark: SparkSession, tables_root: str, job: str, direction: str) -> DataFrame:
     model = _stored_model(spark, tables_root, job)
     users, businesses, _, _ = _stored_inputs(spark, tables_root)
