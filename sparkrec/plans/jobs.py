@@ -162,6 +162,7 @@ def _fingerprint_json(fp: DataFrame) -> str:
 class Tuned:
     model: ALSModel
     tuning: DataFrame
+    train: DataFrame  # the ratings that every candidate was fitted on
 
 
 def tune(coded_ratings: DataFrame, folder: str, seed: int = als.SEED, ranks=als.RANKS, reg_params=als.REG_PARAMS) -> Tuned:
@@ -175,7 +176,7 @@ def tune(coded_ratings: DataFrame, folder: str, seed: int = als.SEED, ranks=als.
     tagged.write.mode("overwrite").partitionBy("side").parquet(f"{folder}/split")
     train, test = als.split_parts(spark.read.schema(SPLIT_SCHEMA).parquet(f"{folder}/split"))
     result = als.grid_search(train, test, ranks=ranks, reg_params=reg_params, seed=seed)
-    return Tuned(result.best_model, als.tuning_table(spark, result))
+    return Tuned(result.best_model, als.tuning_table(spark, result), train)
 
 
 def store_model(folder: str, model: ALSModel, tuning: DataFrame | None = None) -> None:
@@ -379,12 +380,22 @@ def load_or_train(
     else:
         coded = prepare_ratings(reviews, f"{state}/prepared")
     tuned = tune(coded.ratings, state, seed=seed, ranks=ranks, reg_params=reg_params)
+    version = store_trained(spark, state, tuned, coded, current)
+    return ModelChoice("trained", unknown_u, unknown_b, *_trained_model(spark, version))
+
+
+def store_trained(spark: SparkSession, state: str, tuned: Tuned, coded: Coded, inputs: str) -> str:
+    """Save a model with its tuning table and dictionaries as the newest version under ``state``.
+
+    ``inputs`` is the fingerprint of what it was trained on. It is written last:
+    until then the version before counts.
+    """
     version = files.new_version(f"{state}/trained")
     store_model(version, tuned.model, tuned.tuning)
     coded.users.write.parquet(f"{version}/{model_store.USER_DICTIONARY}")
     coded.businesses.write.parquet(f"{version}/{model_store.BUSINESS_DICTIONARY}")
-    files.write_text(spark, f"{version}/{model_store.FINGERPRINT}", current)
-    return ModelChoice("trained", unknown_u, unknown_b, *_trained_model(spark, version))
+    files.write_text(spark, f"{version}/{model_store.FINGERPRINT}", inputs)
+    return version
 
 
 def _trained_model(spark: SparkSession, version: str) -> tuple[ALSModel, DataFrame, DataFrame]:

@@ -21,7 +21,7 @@ from sparkrec.operators.encode import typed_ratings as type_ratings
 from sparkrec.operators.scoring import rmse_summary, score_reviews, unscored_summary
 from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split, repeatable_split
-from sparkrec.plans import jobs
+from sparkrec.plans import assessment, jobs
 from sparkrec.sources import files, model_store, tables
 from sparkrec.sources.coded_ratings import read_coded_ratings
 from sparkrec.sources.jdbc import DEFAULT_URL, write_table
@@ -334,6 +334,29 @@ def recommend_new_users_job(spark: SparkSession, tables_root: str) -> DataFrame:
     )
 
 
+def challenge_stored_model_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """A newly tuned model against the stored one on the feed's ratings; the better one is kept."""
+    valid, _ = split_feed(tables.review_feed(spark, tables_root))
+    return assessment.challenge_stored_model(
+        _review_ratings(spark, tables_root),
+        valid,
+        *_stored_inputs(spark, tables_root),
+        state_dir(spark, tables_root, "challenge_stored_model_job"),
+    )
+
+
+def ranking_backtest_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Whether the stored model's top ten hold what users later rated well, beside the most-reviewed businesses."""
+    valid, _ = split_feed(tables.review_feed(spark, tables_root))
+    return assessment.ranking_backtest(
+        tables.reviews(spark, tables_root, ["business_id"]),
+        valid,
+        tables.user_codes(spark, tables_root),
+        tables.business_codes(spark, tables_root),
+        _stored_model(spark, tables_root, "ranking_backtest_job"),
+    )
+
+
 def _served(spark: SparkSession, tables_root: str, job: str, direction: str) -> DataFrame:
     model = _stored_model(spark, tables_root, job)
     users, businesses, _, _ = _stored_inputs(spark, tables_root)
