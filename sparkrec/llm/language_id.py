@@ -117,6 +117,33 @@ def family_of(language: str) -> str:
     return next((f for f, members in FAMILIES.items() if language in members), language)
 
 
+def labelled_sample(docs: DataFrame, key: str, text: str, language: str, size: int) -> DataFrame:
+    """(language, text) of the ``size`` rows of each language whose ids have the lowest hashes.
+
+    Each language's row count first gives a limit for the hashes that leaves about
+    four times ``size`` rows, so that the sort never sees a whole language. Texts
+    are read for the ids drawn only; rows that repeat an id count one by one.
+    """
+    draw = F.xxhash64("id")
+    lowest = Window.partitionBy("language").orderBy(draw, "id")
+    labelled = docs.select(F.col(key).alias("id"), F.col(language).alias("language")).dropna()
+    counts = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
+    few = (
+        labelled.join(F.broadcast(counts), "language")
+        .filter(draw / F.lit(2.0**64) + 0.5 <= F.lit(4.0 * size) / F.col("rows"))
+        .select("id", "language")
+        .distinct()
+    )
+    ids = few.withColumn("place", F.row_number().over(lowest)).filter(F.col("place") <= size).drop("place")
+    return (
+        docs.select(F.col(key).alias("id"), F.col(language).alias("language"), F.col(text).alias("text"))
+        .join(F.broadcast(ids), ["id", "language"])
+        .withColumn("place", F.row_number().over(lowest))
+        .filter(F.col("place") <= size)
+        .select("language", "text")
+    )
+
+
 def fit_languages(
     docs: DataFrame,
     key: str = "doc_id",
@@ -130,22 +157,13 @@ def fit_languages(
     language, an id or a letter are not used. Without any usable row the model
     knows no language and answers 'und'.
     """
-    drawn = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    labelled = docs.select(F.col(key).alias("id"), F.col(language).alias("language")).dropna()
-    sample = labelled.withColumn("place", F.row_number().over(drawn)).filter(F.col("place") <= sample_per_language)
-
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         found = [letter_features(t) for t in texts]
         return pd.Series([None if x is None else x.tobytes() for x in found], dtype=object)
 
-    rows = (
-        docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-        .join(F.broadcast(sample), "id")
-        .select("language", features("text").alias("features"))
-        .collect()
-    )
-    # Filtered here: as a condition, the features would be computed before the join, for all rows.
+    sample = labelled_sample(docs, key, text, language, sample_per_language)
+    rows = sample.select("language", features("text").alias("features")).collect()
     rows = [r for r in rows if r.features is not None]
     rows.sort(key=lambda r: (r.language, r.features))  # the same model whatever order rows arrive in
     languages = np.array([r.language for r in rows])
