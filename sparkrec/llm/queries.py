@@ -11,12 +11,15 @@ from sparkrec.llm import (
     byte_bpe,
     embedding_dedup,
     exact_dedup,
+    fill_in_middle,
     language_id,
     personal_data,
+    phrase_mining,
     repeated_passages,
     secret_scan,
     simhash,
     source_mixing,
+    toxicity,
     unigram_tokens,
 )
 from sparkrec.llm.spans import joined_spans
@@ -36,9 +39,9 @@ def byte_bpe_definition(folder: str | None = None) -> str:
         return file.read()
 
 
-def held_out(key: str = "doc_id") -> Column:
-    """Whether a document is kept from training: a quarter of all, by a checksum of its id."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+def held_out(parts: int, part: int, key: str = "doc_id") -> Column:
+    """Whether a document is kept from training: one of ``parts`` equal parts, by a checksum of its id."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts == part
 
 
 def training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,9 +76,10 @@ def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document, learned from three quarters of them."""
     docs = read_table(spark, sf_dir, "documents")
-    model = language_id.fit_languages(docs.filter(~held_out()))
+    held = held_out(4, 2)
+    model = language_id.fit_languages(docs.filter(~held))
     return docs.select(
-        "doc_id", held_out().alias("held_out"), language_id.language_column(model).alias("language")
+        "doc_id", held.alias("held_out"), language_id.language_column(model).alias("language")
     ).select("doc_id", "held_out", "language.*")
 
 
@@ -115,3 +119,31 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embedding_dedup.similar_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's best phrases of 2 to 5 words, which occur together far more often than apart."""
+    return phrase_mining.mine_phrases(read_table(spark, sf_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document was cut for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, sf_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        F.col("n_chars").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labelled ones."""
+    held = held_out(3, 1)
+    docs = read_table(spark, sf_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").filter(~held))
+    scored = docs.select("doc_id", held.alias("held_out"), toxicity.toxicity_column(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
