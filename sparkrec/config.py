@@ -18,7 +18,6 @@ import hashlib
 import math
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -103,17 +102,6 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
-def stored(df):
-    """Write ``df`` as Parquet to a new folder of the workspace and read it back.
-
-    Like ``checkpointed``, but compressed by columns, for large tables.
-    """
-    spark = df.sparkSession
-    path = f"{workspace_root(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def recommended_settings(total_cores: int, input_bytes: int, shuffled_fraction: float = 0.1) -> dict[str, str]:
     """Session settings sized for a cluster and an input size.
 

@@ -51,6 +51,23 @@ def _is_iban(value: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), F.lit(0), add) == 1
 
 
+# Characters of a bank account number (IBAN) by country, as registered.
+IBAN_LENGTHS = """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29
+ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28
+LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25
+QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30
+"""
+
+
+def _iban_forms() -> str:
+    """A pattern for each length: the countries, and the characters behind the country, spaced or not."""
+    countries: dict[int, list[str]] = {}
+    for entry in IBAN_LENGTHS.split():
+        countries.setdefault(int(entry[2:]), []).append(entry[:2])
+    return "|".join(f"(?:{'|'.join(names)})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in countries.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     name: str
@@ -75,9 +92,10 @@ KINDS = [
     # Shorter runs of digits fail the check anyway, and none of their parts is longer.
     Kind("card", r"(?:(?<![0-9])|\G)[0-9](?:[ -]?[0-9]){11,}+", _is_card, 0.7, r"card|visa|credit|payment|paid"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.5, r"phone|call|mobile|tel\b|fax"),
+    # At its country's length, so that no word or number behind it is taken in.
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?:{_iban_forms()})(?![A-Za-z0-9])",
         _is_iban,
         0.7,
         r"iban|account|bank|transfer",

@@ -5,39 +5,43 @@ Phrases are counted by sorting suffixes, the text from each word on:
 1. Words are counted by language. A phrase can't be more frequent than its words,
    so rare words end suffixes. Tasks know the frequent ones by a bitmap of their
    hashes; its size is fixed, and the few rare words it lets through only cost time.
-2. Each task sends every different suffix once, with its count. A range partitioning
-   routes them by their leading words into shards of about equal size, however
-   common one word or phrase is.
+2. Each task sends every different suffix once, with its count, packed by shards. The
+   suffixes' leading words route them: shards are ranges of the sorted suffixes, with
+   borders taken from a sample, so that they are about equally large however common one
+   word or phrase is.
 3. A multikey quicksort parts each shard's suffix pointers in three by one word, goes
    one word deeper in the middle part, and abandons parts that are too infrequent.
-   The size of a middle part is the count of its phrase. A phrase at the edge of a
-   shard may go on in the next one: its counts are passed on whatever their size.
+   The size of a middle part is the count of its phrase. The few phrases that a border
+   cuts in two are counted on both sides, whatever their size.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrec.config import checkpointed, stored
+from sparkrec.config import checkpointed
 from sparkrec.llm.columns import text_or_empty
+from sparkrec.llm.hash_filter import hash_filter
 
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 FILTER_BITS = 26
-SHARD_ROWS = 2_000_000
+# Words that start suffixes of one shard, about, and borders sampled for each shard.
+SHARD_WORDS, SAMPLES_PER_SHARD = 2_000_000, 20
+MOST_SAMPLES = 1_000_000
 _WORDS_AT_ONCE = 4_000_000
 _DIFFERENT_WORDS_AT_ONCE = 500_000
-_ROWS_AT_ONCE = 100_000
 _SEED = 42
 
 _BREAK = b"\xff"  # no byte of UTF-8
@@ -53,39 +57,49 @@ def split_words(text: str) -> list[bytes]:
 # ------------------------------------------------------------------- words
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffix(words: list[bytes], start: int, depth: int) -> list[bytes]:
+    found = words[start : start + depth]
+    return found[: found.index(_BREAK)] if _BREAK in found else found
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], depth: int, sample_every: int) -> Iterator[pa.RecordBatch]:
+    """(language, phrase, sampled, times): words with their counts, null for all words, and some suffixes."""
     counts: defaultdict[str, Counter] = defaultdict(Counter)
+    samples: defaultdict[str, list[bytes]] = defaultdict(list)
+    wait = 0  # words until the next sample
 
     def rows() -> Iterator[pa.RecordBatch]:
         for language, words in counts.items():
             del words[_BREAK]
-            found = [*words, None]  # all words of the language
-            times = [*words.values(), words.total()]
+            some = samples[language]
+            phrases, times = [*words, None, *some], [*words.values(), words.total(), *[1] * len(some)]
+            sampled = np.arange(len(phrases)) > len(words)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(found)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(times)],
-                names=["language", "word", "times"],
+                [pa.array([language] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(sampled), pa.array(times)],
+                names=["language", "phrase", "sampled", "times"],
             )
         counts.clear()
+        samples.clear()
 
     for batch in batches:
-        for language, text in zip(batch.column(0), batch.column(1)):
-            counts[language.as_py()].update(split_words(text.as_py()))
+        for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = split_words(text.as_py())
+            counts[language].update(words)
+            for at in range(wait, len(words), sample_every):
+                if len(suffix := _suffix(words, at, depth)) > 1:
+                    samples[language].append(b" ".join(suffix))
+            wait = (wait - len(words)) % sample_every
         if sum(map(len, counts.values())) > _DIFFERENT_WORDS_AT_ONCE:
             yield from rows()
     yield from rows()
 
 
 def word_filter(words: DataFrame) -> bytes:
-    """A bitmap of the hashes of (language, word), 2^FILTER_BITS bits at any number of words."""
-    place = F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", "language", "word")), 64 - FILTER_BITS) + 1
-    parts = (
-        words.select(place.alias("place"))
-        .groupBy(F.bitmap_bucket_number("place").alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    )
+    """A bitmap of the hashes of (language, word as ``phrase``), 2^FILTER_BITS bits at any number of words."""
+    parts = hash_filter(words, F.xxhash64(F.concat_ws(" ", "language", "phrase")), FILTER_BITS, {"bits": F.lit(True)})
     bitmap = bytearray(1 << (FILTER_BITS - 3))
     for row in parts.toLocalIterator():
-        start = (row.part - 1) * len(row.bits)
+        start = row.part * len(row.bits)
         bitmap[start : start + len(row.bits)] = row.bits
     return bytes(bitmap)
 
@@ -114,7 +128,7 @@ def different_suffixes(codes: np.ndarray, size: int, depth: int) -> tuple[list[n
     """Columns of the words of every different suffix of two words or more, and how often it occurs.
 
     ``codes`` are words from 1 to ``size``, with 0 for breaks. Suffixes end at a break or
-    after ``depth`` words; missing words are 0.
+    after ``depth`` words; missing words are 0. They come sorted by their words' numbers.
     """
     codes = np.concatenate([codes, np.zeros(depth, dtype=codes.dtype)])
     starts = np.flatnonzero((codes[:-1] != 0) & (codes[1:] != 0))
@@ -132,23 +146,59 @@ def different_suffixes(codes: np.ndarray, size: int, depth: int) -> tuple[list[n
     return [c[first] for c in columns], times
 
 
-def _suffix_rows(batches: Iterator[pa.RecordBatch], bitmap: bytes, depth: int) -> Iterator[pa.RecordBatch]:
+Border = tuple  # a language, then the words of the first suffix behind the border
+
+
+def shard_borders(samples: list[tuple[str, str]], shards: int) -> list[Border]:
+    """Suffixes that part the sampled ones, (language, phrase), in ``shards`` parts of about equal size."""
+    ordered = sorted((language, *phrase.encode().split(b" ")) for language, phrase in samples)
+    return sorted({ordered[i * len(ordered) // shards] for i in range(1, shards)}) if ordered else []
+
+
+def _pack_shards(
+    language: str, names: list[bytes], columns: np.ndarray, times: np.ndarray, borders: list[Border]
+) -> Iterator[tuple[int, str, bytes, bytes, bytes]]:
+    """(shard, language, words, codes, times) for each shard that sorted suffixes fall in.
+
+    ``names`` are the sorted words behind the numbers in ``columns``, with an empty one
+    for 0. The packed numbers count a shard's own words only.
+    """
+
+    def suffix(i: int) -> Border:
+        return (language, *(names[c] for c in columns[:, i] if c))
+
+    first, last = bisect_left(borders, (language,)), bisect_right(borders, language, key=lambda b: b[0])
+    cuts = [bisect_left(range(len(times)), border, key=suffix) for border in borders[first:last]]
+    for shard, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(times)]), first):
+        if start < end:
+            part = columns[:, start:end]
+            used = np.zeros(len(names), dtype=bool)
+            used[part] = used[0] = True
+            own = np.flatnonzero(used)[1:].tolist()
+            codes = (np.cumsum(used) - 1).astype(np.min_scalar_type(len(own)))[part]
+            yield shard, language, b" ".join([names[i] for i in own]), codes.tobytes(), times[start:end].astype(np.uint32).tobytes()
+
+
+_PACKED = "shard int, language string, words binary, codes binary, times binary"
+
+
+def _packed_suffixes(
+    batches: Iterator[pa.RecordBatch], bitmap: bytes, depth: int, borders: list[Border]
+) -> Iterator[pa.RecordBatch]:
     codes: dict[str, _Codes] = {}
     texts: defaultdict[str, list[np.ndarray]] = defaultdict(list)
     size, gap = 0, np.zeros(1, dtype=np.int32)
+    types = [pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary()]
 
     def rows() -> Iterator[pa.RecordBatch]:
         for language, parts in texts.items():
             words = codes[language].words
-            columns, times = different_suffixes(np.concatenate(parts), len(words), depth)
-            names = pa.array([None, *words], pa.binary()).cast(pa.string())
-            for at in range(0, len(times), _ROWS_AT_ONCE):
-                some = [names.take(pa.array(c[at : at + _ROWS_AT_ONCE])) for c in columns]
-                phrases = pc.binary_join_element_wise(*some, " ", null_handling="skip")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(phrases)), phrases, pa.array(times[at : at + _ROWS_AT_ONCE])],
-                    names=["language", "phrase", "times"],
-                )
+            order = sorted(range(len(words)), key=words.__getitem__)
+            place = np.zeros(len(words) + 1, dtype=np.int32)
+            place[np.array(order, dtype=np.int64) + 1] = np.arange(1, len(words) + 1)
+            columns, times = different_suffixes(place[np.concatenate(parts)], len(words), depth)
+            for row in _pack_shards(language, [b"", *(words[i] for i in order)], np.stack(columns), times, borders):
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=[c.split()[0] for c in _PACKED.split(", ")])
         codes.clear()
         texts.clear()
 
@@ -192,55 +242,30 @@ def frequent_prefixes(columns: list[np.ndarray], times: np.ndarray, minimum: int
                 parts.append((part, depth + 1))
 
 
-def _edge_phrases(
-    columns: list[np.ndarray], times: np.ndarray, codes: dict[str, int], edge: list[str]
-) -> Iterator[tuple[str, int]]:
-    """Phrases whose suffixes may continue beyond a shard that ends (or begins) with the suffix ``edge``.
-
-    In string order, these are the ones that ``edge`` begins with, be it amid a word.
-    """
-    same = np.ones(len(times), dtype=bool)
-    for depth, word in enumerate(edge):
-        for end in range(1, len(word) + 1):
-            if depth and (code := codes.get(word[:end])):
-                if count := int(times[same & (columns[depth] == code)].sum()):
-                    yield " ".join([*edge[:depth], word[:end]]), count
-        same &= columns[depth] == codes[word]
-
-
-def shard_phrases(phrases: pa.Array, times: np.ndarray, depth: int, minimum: int) -> dict[str, int]:
-    """Counts of a shard's phrases: those that reach ``minimum``, and those at its edges."""
-    split = pc.split_pattern(phrases, " ")
-    sizes = pc.list_value_length(split).to_numpy()
-    words = pc.list_flatten(split).dictionary_encode()
-    names = words.dictionary.to_pylist()
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    table = np.zeros((depth, len(sizes)), dtype=np.int32)
-    table[place, row] = words.indices.to_numpy() + 1
-    columns = list(table)
-
-    found = {}
-    for suffix, size, count in frequent_prefixes(columns, times, minimum):
-        found[" ".join(names[columns[k][suffix] - 1] for k in range(size))] = count
-    codes = {name: i for i, name in enumerate(names, 1)}
-    for edge in pc.min_max(phrases).as_py().values():
-        found.update(_edge_phrases(columns, times, codes, edge.split(" ")))
-    return found
-
-
-def _shard_counts(batches: Iterator[pa.RecordBatch], depth: int, minimum: int) -> Iterator[pa.RecordBatch]:
-    shard = list(batches)
-    if not shard:
-        return
-    table = pa.Table.from_batches(shard)
-    for language in pc.unique(table["language"]).to_pylist():
-        part = table.filter(pc.equal(table["language"], language))
-        found = shard_phrases(part["phrase"].combine_chunks(), part["times"].to_numpy(), depth, minimum)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([language] * len(found)), pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())],
-            names=["language", "phrase", "times"],
-        )
+def _count_shard(rows: pd.DataFrame, depth: int, minimum: int, borders: list[Border]) -> pd.DataFrame:
+    """Counts of a shard's phrases: those that reach ``minimum``, and those that its borders cut in two."""
+    shard, found = int(rows["shard"].iloc[0]), []
+    for language, packed in rows.groupby("language"):
+        numbers: dict[bytes, int] = {b"": 0}
+        parts = []
+        for words, codes in zip(packed["words"], packed["codes"]):
+            own = [0, *(numbers.setdefault(w, len(numbers)) for w in words.split(b" "))]
+            matrix = np.frombuffer(codes, dtype=np.min_scalar_type(len(own) - 1)).reshape(depth, -1)
+            parts.append(np.array(own, dtype=np.int32)[matrix])
+        columns = list(np.concatenate(parts, axis=1))
+        times = np.frombuffer(b"".join(packed["times"]), dtype=np.uint32).astype(np.int64)
+        names = list(numbers)
+        counts = {
+            tuple(names[columns[k][suffix]] for k in range(size)): count
+            for suffix, size, count in frequent_prefixes(columns, times, minimum)
+        }
+        for border in borders[max(shard - 1, 0) : shard + 1]:
+            for size in range(2, len(border) - 1) if border[0] == language else ():
+                phrase = border[1 : size + 1]
+                same = [c == numbers.get(w, -1) for c, w in zip(columns, phrase)]
+                counts[phrase] = int(times[np.logical_and.reduce(same)].sum())
+        found += [(language, b" ".join(phrase).decode(), count) for phrase, count in counts.items()]
+    return pd.DataFrame(found, columns=["language", "phrase", "times"])
 
 
 # ----------------------------------------------------------------- the job
@@ -252,27 +277,34 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     ``docs`` has the columns language and text, both without nulls. The first table
     has the columns language, phrase, times, the second one language, all_words.
     """
+    texts = docs.select("language", "text")
+    sample_every = max(1, SHARD_WORDS // SAMPLES_PER_SHARD)
     words = checkpointed(
-        docs.select("language", "text")
-        .mapInArrow(_count_words, "language string, word string, times long")
-        .groupBy("language", "word")
+        texts.mapInArrow(
+            lambda b: _count_words(b, max_words, sample_every), "language string, phrase string, sampled boolean, times long"
+        )
+        .groupBy("language", "phrase", "sampled")
         .agg(F.sum("times").alias("times"))
-        .filter(F.col("word").isNull() | (F.col("times") >= min_count))
+        .filter(F.col("phrase").isNull() | F.col("sampled") | (F.col("times") >= min_count))
     )
-    frequent = words.filter(F.col("word").isNotNull())
+    frequent = words.filter(F.col("phrase").isNotNull() & ~F.col("sampled")).drop("sampled")
+    totals = words.filter("phrase is null").select("language", F.col("times").alias("all_words"))
     bitmap = word_filter(frequent)
-    row = "language string, phrase string, times long"
-    suffixes = stored(docs.select("language", "text").mapInArrow(lambda b: _suffix_rows(b, bitmap, max_words), row))
-    shards = max(1, math.ceil(suffixes.count() / SHARD_ROWS))
+    shards = math.ceil((totals.agg(F.sum("all_words")).first()[0] or 1) / SHARD_WORDS)
+    samples = words.filter("sampled").select("language", "phrase")
+    share = min(1.0, MOST_SAMPLES / max(1, samples.count()))
+    borders = shard_borders([tuple(r) for r in samples.sample(share, seed=_SEED).collect()], shards)
     longer = (
-        suffixes.repartitionByRange(shards, "language", "phrase")
-        .mapInArrow(lambda b: _shard_counts(b, max_words, min_count), row)
+        texts.mapInArrow(lambda b: _packed_suffixes(b, bitmap, max_words, borders), _PACKED)
+        .groupBy("shard")
+        .applyInPandas(
+            lambda rows: _count_shard(rows, max_words, min_count, borders), "language string, phrase string, times long"
+        )
         .groupBy("language", "phrase")
         .agg(F.sum("times").alias("times"))
         .filter(F.col("times") >= min_count)
     )
-    counts = checkpointed(frequent.withColumnRenamed("word", "phrase").unionByName(longer))
-    return counts, words.filter("word is null").select("language", F.col("times").alias("all_words"))
+    return checkpointed(frequent.unionByName(longer)), totals
 
 
 def mine_phrases(

@@ -7,6 +7,9 @@ intersecting and uniting its lists as the rules demand leaves few candidates, an
 only those are searched with the full expression. Rules without any mandatory
 triple search every text.
 
+Texts never move: they look up whether they are candidates in a bitmap of hashed
+ids, whose size is fixed. The few others that it lets through only cost time.
+
 All work on documents runs as DataFrame functions.
 """
 
@@ -21,10 +24,10 @@ from pyspark.sql import functions as F
 
 from sparkrec.config import checkpointed
 from sparkrec.llm.columns import text_or_empty
+from sparkrec.llm.hash_filter import has_bit, hash_bit, hash_filter, hash_part
 from sparkrec.llm.spans import SPAN, match_spans
 
-# Up to this many candidate ids (about 100 MB) are broadcast; more are joined by shuffle.
-BROADCAST_IDS = 1_000_000
+FILTER_BITS = 25
 _MOST_STRINGS = 64
 
 
@@ -114,10 +117,17 @@ def trigram_query(pattern: str) -> Query:
 # ------------------------------------------------------------ index and search
 
 
+def any_triple(triples: list[str]) -> str:
+    """A pattern that finds all of these triples in one pass, overlapping ones too, as group 1."""
+    endings: dict[str, list[str]] = {}
+    for triple in sorted(triples):
+        endings.setdefault(triple[0], []).append(re.escape(triple[1:]))
+    return "(?=(" + "|".join(f"{re.escape(first)}(?:{'|'.join(rest)})" for first, rest in endings.items()) + "))"
+
+
 def trigram_index(docs: DataFrame, triples: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
     """The postings (trigram, id) of the given triples, found in lower-cased texts."""
-    lowered = F.lower(text_or_empty(text))
-    present = F.array_compact(F.array(*[F.when(F.contains(lowered, F.lit(t)), F.lit(t)) for t in triples]))
+    present = F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(any_triple(triples)), F.lit(1)))
     return docs.filter(F.col(key).isNotNull()).select(F.explode(present).alias("trigram"), F.col(key).alias("id"))
 
 
@@ -145,12 +155,14 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules
     """
     queries = {r.name: q for r in rules if (q := trigram_query(r.pattern))}
     whole = text_or_empty(text)
+    hashed = F.xxhash64("id")
     searched = docs.select(F.col(key).alias("id"), whole.alias("text"))
     if queries:
         triples = sorted({t for q in queries.values() for clause in q for s in clause for t in s})
-        found = checkpointed(candidates(trigram_index(docs, triples, key, text), queries))
-        small = found.count() <= BROADCAST_IDS
-        searched = searched.join(F.broadcast(found) if small else found, "id", "left")
+        found = candidates(trigram_index(docs, triples, key, text), queries)
+        named = {name: F.array_contains("rules", name) for name in queries}
+        marks = checkpointed(hash_filter(found, hashed, FILTER_BITS, named))
+        searched = searched.withColumn("part", hash_part(hashed, FILTER_BITS)).join(F.broadcast(marks), "part", "left")
     none = F.array().cast(f"array<{SPAN}>")
 
     def spans(rule: Rule) -> Column:
@@ -160,7 +172,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", rules
                 matches, lambda s: F.length(F.regexp_extract(s["value"], rule.pattern, rule.group)) >= rule.at_least
             )
         if rule.name in queries:
-            asked = F.col("id").isNull() | F.array_contains("rules", rule.name)
+            asked = F.col("id").isNull() | has_bit(F.col(rule.name), hash_bit(hashed, FILTER_BITS))
             matches = F.when(asked, matches).otherwise(none)
         return F.transform(
             matches, lambda s: F.struct(F.lit(rule.name).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"))

@@ -58,11 +58,11 @@ def invented_texts():
     return [*rows, ("en", None), ("en", ""), ("de", " . "), ("fr", "a " * 500), ("en", "of the end " * 90)]
 
 
-@pytest.mark.parametrize("shard_rows, percent", [(10**6, 100), (60, 100), (7, 60)])
-def test_equals_counting_every_phrase(spark, monkeypatch, shard_rows, percent):
+@pytest.mark.parametrize("shard_words, percent", [(10**6, 100), (900, 100), (90, 60)])
+def test_equals_counting_every_phrase(spark, monkeypatch, shard_words, percent):
     """Small shards put phrases on their edges."""
     rows = invented_texts()
-    monkeypatch.setattr(phrase_mining, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(phrase_mining, "SHARD_WORDS", shard_words)
     docs = spark.createDataFrame(rows, "lang string, text string").withColumn("phrase", F.lit(1)).repartition(3)
     found = mine_phrases(docs, min_count=5, top=400, absorbed_percent=percent)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -89,7 +89,7 @@ def test_suffixes_of_large_vocabularies():
 
 def test_filter_knows_every_frequent_word(spark):
     words = [("en", w) for w in ("a", "é", "\x01", "日本" * 30, "x" * 100)]
-    bitmap = word_filter(spark.createDataFrame(words, "language string, word string"))
+    bitmap = word_filter(spark.createDataFrame(words, "language string, phrase string"))
     codes = phrase_mining._Codes("en", bitmap)
     assert [codes[w.encode()] for _, w in words] == [1, 2, 3, 4, 5]
     assert codes["b".encode()] == codes[b"\xff"] == 0

@@ -54,6 +54,8 @@ TEXTS = [
     "4111 1111 1111 1111 4111-1111-1111-1112 4111111111111111-5 411111111111 1111  4111 1111 1111 1111",
     "+1 (555) 123-4567 ++49 30 1234567- +12 +1234567890123456 +1-2-3-4-5-6-7-8-9",
     "iban GB82 WEST 1234 5698 7654 32, DE89370400440532013000 DE89370400440532013001",
+    "DE89370400440532013000 BIC COBADEFFXXX, GB82 WEST 1234 5698 7654 32 USD NO93 8601 1117 947 12 May",
+    "github ghp_" + "a1B2" * 9 + " ghx_" + "a1B2" * 9 + " gho_short\n-----BEGIN RSA PRIVATE KEY-----\nAAAA\n-----BEGIN PRIVATE KEY-----",
     "7" * 30000 + " " + "a." * 9000 + "@" + "b." * 9000 + "c " + "1-" * 9000 + "1",
 ]
 
@@ -105,6 +107,32 @@ def test_checksum_and_context_decide(spark):
     assert spans[1][0].score > spans[2][0].score
 
 
+def test_account_numbers_end_at_their_length(spark):
+    """Whatever capitals or numbers stand behind them."""
+    docs = spark.createDataFrame([(1, TEXTS[12])], "doc_id long, text string")
+    spans = [s for s in find_personal_data(docs).first().spans if s.kind == "iban"]
+    numbers = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    assert [TEXTS[12][s.start : s.stop] for s in spans] == numbers
+
+
+def test_keys_of_code_hosts_and_private_keys(spark):
+    docs = spark.createDataFrame([(1, TEXTS[13]), (2, "ghp_ BEGIN PRIVATE KEY-----")], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, TEXTS[13][s.start : s.stop]) for s in r.spans] for r in find_secrets(docs).collect()}
+    assert found[1] == [
+        ("github", "ghp_" + "a1B2" * 9),
+        ("private_key", "-----BEGIN RSA PRIVATE KEY-----"),
+        ("private_key", "-----BEGIN PRIVATE KEY-----"),
+    ]
+    assert found[2] == []
+
+
+def test_search_moves_no_text(spark, sf001):
+    """Texts stay where they are read; only ids and marks are exchanged."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    plan = find_secrets(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
 def test_trigram_queries():
     assert trigram_query("api_?key") == [
         [frozenset({"api", "pik", "ike", "key"}), frozenset({"api", "pi_", "i_k", "_ke", "key"})]
