@@ -17,7 +17,8 @@ import gc
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import ahocorasick
@@ -37,9 +38,9 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 PLAIN_PIECES = rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+"
 NOT_PLAIN = rf"[^\t-\r -~{_LETTERS}]"
-KEPT_PIECES = 500_000
-KEPT_PIECE_BYTES = 64
-KEPT_PAIRS = 500_000
+# Encoded pieces and token pairs remembered during a task: the last ones used, up to twice as many.
+KEPT_PIECES, KEPT_PAIRS = 120_000, 100_000
+KEPT_PIECE_LENGTH = 64
 _ROWS_AT_ONCE = 256  # encoded lists held at a time
 
 
@@ -54,20 +55,27 @@ def byte_letters() -> dict[str, str]:
     return {chr(b): chr(b) for b in own} | {chr(0x100 + i): chr(b) for i, b in enumerate(others)}
 
 
-class _Pieces(dict):
-    """Encoded pieces; filled on demand, and emptied when full."""
+class _Recent(dict):
+    """Results computed on demand. A full dictionary makes way for a new one, which takes over what is used again."""
 
-    def __init__(self, encode) -> None:
-        self.encode = encode
+    def __init__(self, compute: Callable, size: int) -> None:
+        self.compute, self.size, self.older = compute, size, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        found = np.array(self.encode(piece.encode().decode("latin-1")), dtype="<u4").tobytes()
-        if len(piece) <= KEPT_PIECE_BYTES:
-            if len(self) >= KEPT_PIECES:
+    def __missing__(self, key: str | tuple[str, str]):
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(key) <= KEPT_PIECE_LENGTH:
+            if len(self) >= self.size:
+                self.older = dict(self)
                 self.clear()
-            self[piece] = found
+            self[key] = found
         return found
 
+    def release(self) -> None:
+        self.older = {}
+        self.clear()
+
 
 class ByteBpe:
     """A byte-level BPE tokenizer from the JSON text of its vocabulary file.
@@ -91,9 +99,9 @@ class ByteBpe:
         for token in sorted(self.ids, key=lambda t: (len(t) == 1, self.ids[t])):
             self.matches.add_word(token, token)
         self.matches.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.shorter: dict[str, str] = {}
-        self.pieces = _Pieces(self.encode_piece)
+        self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
+        self.pairs = _Recent(self.compatible, KEPT_PAIRS)
+        self.pieces = _Recent(self.encode_piece, KEPT_PIECES)
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.added = {t: np.array([i], dtype="<u4").tobytes() for t, i in added.items()}
         by_length = sorted(added, key=len, reverse=True)
@@ -106,54 +114,52 @@ class ByteBpe:
         self.offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
         self.buffer = np.frombuffer(b"".join(tokens), dtype=np.uint8)
 
-    def compatible(self, left: str, right: str) -> bool:
+    def release(self) -> None:
+        """Forget what texts have left behind, so that an idle worker holds the vocabulary only."""
+        self.pairs.release()
+        self.pieces.release()
+
+    def compatible(self, pair: tuple[str, str]) -> bool:
         """Whether the merges leave a border between these two tokens."""
-        if len(self.pairs) >= KEPT_PAIRS:
-            self.pairs.clear()
         # Undo the merges on both sides of the border, latest first. A merge across
         # it would have come first if it ranks before what happened next on either
         # side; of equal ranks the leftmost comes first.
         never = len(self.ranks)
-        a, b, a_until, b_until = left, right, never, never
-        fits = True
-        while fits:
+        (a, b), a_until, b_until = pair, never, never
+        while True:
             across = self.ranks.get((a, b), never)
             if across < a_until and across <= b_until and across < never:
-                fits = False
+                return False
             a_made = self.ranks[self.parts[a]] if a in self.parts else -1
             b_made = self.ranks[self.parts[b]] if b in self.parts else -1
             if a_made < 0 and b_made < 0:
-                break
+                return True
             if b_made >= a_made:
                 b, b_until = self.parts[b][0], b_made
             else:
                 a, a_until = self.parts[a][1], a_made
-        self.pairs[left, right] = fits
-        return fits
 
     def next_shorter(self, token: str) -> str:
         """The longest token that ``token`` begins with, itself excluded; empty if there is none."""
-        if (found := self.shorter.get(token)) is None:
-            found = next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), "")
-            self.shorter[token] = found
-        return found
+        return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), "")
 
     def find_pieces(self, text: str) -> list[str]:
         return self.find_any(text) if self.not_plain(text) else self.find_plain(text)
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
+        """Token ids of a piece, packed."""
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1")
         longest = [""] * (len(piece) + 1)
         for end, token in self.matches.iter(piece):  # by end: the last one kept for a start is the longest
             longest[end - len(token) + 1] = token
-        known, size = self.pairs.get, len(piece)
+        pairs, size = self.pairs, len(piece)
         tokens: list[str] = []
         at, dead, last, token = 0, bytearray(size + 1), "", longest[0]
         while at < size:
             while token:
-                if not dead[at + len(token)]:
-                    fits = not last or known((last, token))
-                    if fits or fits is None and self.compatible(last, token):
-                        break
+                if not dead[at + len(token)] and (not last or pairs[last, token]):
+                    break
                 token = self.next_shorter(token)
             if token:
                 tokens.append(token)
@@ -164,7 +170,7 @@ class ByteBpe:
                 token = tokens.pop()
                 at -= len(token)
                 last = tokens[-1] if tokens else ""
-        return [self.ids[t] for t in tokens]
+        return b"".join([self.packed[t] for t in tokens])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the strings of added tokens become those tokens."""
@@ -187,13 +193,22 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(definition: str) -> ByteBpe:
-    """The tokenizer of a vocabulary file's text, built once per Python process."""
+def _tokenizer(definition: str) -> ByteBpe:
     bpe = ByteBpe(definition)
     gc.freeze()  # its tables stay: keep them out of later garbage collections
     return bpe
 
 
+@contextmanager
+def tokenizer(definition: str) -> Iterator[ByteBpe]:
+    """The tokenizer of a vocabulary file's text, built once per Python process, for the length of a task."""
+    bpe = _tokenizer(definition)
+    try:
+        yield bpe
+    finally:
+        bpe.release()
+
+
 def round_trip(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, n_tokens, ids_sha256, decoded_sha256.
 
@@ -204,32 +219,35 @@ def round_trip(docs: DataFrame, definition: str, key: str = "doc_id", text: str
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe = tokenizer(definition)
-        for texts in batches:
-            rows = []
-            for value in texts:
-                ids = bpe.encode(value or "")
-                decoded = bpe.decode(ids).encode()
-                rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        with tokenizer(definition) as bpe:
+            for texts in batches:
+                rows = []
+                for value in texts:
+                    ids = bpe.encode(value or "")
+                    decoded = bpe.decode(ids).encode()
+                    rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(key), coded(F.col(text)).alias("coded")).select(key, "coded.*")
 
 
 def encode_documents(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each text in an added column ``ids``, which replaces one of that name."""
+    """``docs`` with the token ids of each text in an added column ``ids``, which replaces one of that name.
+
+    Null and empty texts have no tokens: their lists are empty.
+    """
     docs = docs.drop(ids)
     schema = StructType([*docs.schema.fields, StructField(ids, ArrayType(IntegerType()))])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tokenizer(definition)
-        for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                rows = batch.slice(at, _ROWS_AT_ONCE)
-                found = [bpe.encode(value or "") for value in rows.column(text).to_pylist()]
-                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int32))
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=schema.names)
+        with tokenizer(definition) as bpe:
+            for batch in batches:
+                for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                    rows = batch.slice(at, _ROWS_AT_ONCE)
+                    found = [bpe.encode(value or "") for value in rows.column(text).to_pylist()]
+                    offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                    lists = pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int32))
+                    yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=schema.names)
 
     return docs.mapInArrow(encoded, schema)
 
@@ -239,8 +257,8 @@ def decode_documents(docs: DataFrame, definition: str, ids: str = "token_ids", t
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = tokenizer(definition)
-        for lists in batches:
-            yield pd.Series([None if x is None else bpe.decode(np.asarray(x, dtype=np.uint32)) for x in lists], dtype=object)
+        with tokenizer(definition) as bpe:
+            for lists in batches:
+                yield pd.Series([None if x is None else bpe.decode(np.asarray(x, dtype=np.uint32)) for x in lists], dtype=object)
 
     return docs.withColumn(text, decoded(F.col(ids)))

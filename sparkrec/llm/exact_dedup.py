@@ -6,7 +6,8 @@ share to one task. So a Misra-Gries summary (``freqItems``) first names the
 digests that may be frequent, an exact count verifies them, and the few that
 are (at most ``1 / support``) are broadcast: their surplus rows are settled
 where they are read. All other digests go through an ordinary shuffle, in which
-no group can exceed ``support`` of the rows.
+each group is a minimum and a count, combined before the shuffle: no task holds
+a group's rows.
 
 Null texts count as empty. Of equal texts the row with the smallest id stays;
 rows without an id come last.
@@ -14,7 +15,7 @@ rows without an id come last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.config import checkpointed
@@ -30,12 +31,16 @@ def text_digest(text: str) -> Column:
     return F.sha2(F.regexp_replace(text_or_empty(text), r"[\x20\x09-\x0D]+", " "), 256)
 
 
+def winners(digests: DataFrame, digest: str, key: str) -> DataFrame:
+    """(digest, winner_id, copies): the smallest id of each digest, and its number of rows."""
+    return digests.groupBy(digest).agg(F.min(key).alias("winner_id"), F.count(F.lit(1)).alias("copies"))
+
+
 def frequent_winners(digests: DataFrame, digest: str, key: str, support: float = SUPPORT) -> DataFrame:
-    """(digest, winner_id, copies) of the digests that hold over ``support`` of the rows."""
-    total = F.count(F.lit(1))
+    """The winners of the digests that hold over ``support`` of the rows."""
     candidates = digests.stat.freqItems([digest], support).first()[0] or []
     counted = digests.filter(F.col(digest).isin(candidates)) if candidates else digests.limit(0)
-    return counted.groupBy(digest).agg(F.min(key).alias("winner_id"), total.alias("copies"))
+    return winners(counted, digest, key)
 
 
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", support: float = SUPPORT) -> DataFrame:
@@ -46,16 +51,11 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     no rows.
     """
     digests = checkpointed(docs.select(F.col(key).alias("id"), text_digest(text).alias("digest")))
-    winners = frequent_winners(digests, "digest", "id", support)
-    marked = digests.join(F.broadcast(winners), "digest", "left")
-    same_text = Window.partitionBy("digest")
+    marked = digests.join(F.broadcast(frequent_winners(digests, "digest", "id", support)), "digest", "left")
     frequent = marked.filter(F.col("copies").isNotNull())
-    others = (
-        marked.filter(F.col("copies").isNull())
-        .withColumn("winner_id", F.min("id").over(same_text))
-        .withColumn("copies", F.count(F.lit(1)).over(same_text))
-    )
-    return frequent.unionByName(others).select(
+    others = marked.filter(F.col("copies").isNull()).select("digest", "id")
+    settled = frequent.unionByName(others.join(winners(others, "digest", "id"), "digest"))
+    return settled.select(
         F.col("id").alias(key),
         F.col("winner_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
@@ -73,13 +73,12 @@ def drop_exact_duplicates(
     shuffle by digest, where exactly one row of each text stays, even if several
     rows share the smallest id.
     """
-    digest, place = spare_name(docs, "digest"), spare_name(docs, "place")
-    winner, copies = spare_name(docs, "winner_id"), spare_name(docs, "copies")
+    digest, winner, copies = (spare_name(docs, name) for name in ("digest", "winner_id", "copies"))
     digested = docs.withColumn(digest, text_digest(text))
-    winners = frequent_winners(digested.select(digest, F.col(key)), digest, key, support)
-    winners = winners.withColumnsRenamed({"winner_id": winner, "copies": copies})
-    left = digested.join(F.broadcast(winners), digest, "left").filter(
+    frequent = frequent_winners(digested.select(digest, F.col(key)), digest, key, support)
+    frequent = frequent.withColumnsRenamed({"winner_id": winner, "copies": copies})
+    left = digested.join(F.broadcast(frequent), digest, "left").filter(
         F.col(copies).isNull() | F.col(key).eqNullSafe(F.col(winner))
     )
-    first = Window.partitionBy(digest).orderBy(F.col(key).asc_nulls_last())
-    return left.withColumn(place, F.row_number().over(first)).filter(F.col(place) == 1).select(*docs.columns)
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col(key).isNull(), F.col(key)))
+    return left.groupBy(digest).agg(first.alias("row")).select("row.*")

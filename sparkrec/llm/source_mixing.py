@@ -34,9 +34,17 @@ ROWS_PER_BUCKET = 50_000
 STEPS_PER_ROUND, ROUNDS = 6, 4
 
 
+# Scripts that put no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
 def token_estimate(text: str) -> Column:
-    """Words, numbers and punctuation runs of a text, plus one for its end mark."""
-    return F.regexp_count(text_or_empty(text), F.lit(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")).cast("long") + 1
+    """Words, numbers and punctuation runs of a text, plus one for its end mark.
+
+    In scripts without spaces each character counts, as tokenizers rarely join many.
+    """
+    pattern = rf"[{UNSPACED}]|[\p{{L}}&&[^{UNSPACED}]]+|\p{{N}}+|[^\s\p{{L}}\p{{N}}{UNSPACED}]+"
+    return F.regexp_count(text_or_empty(text), F.lit(pattern)).cast("long") + 1
 
 
 @dataclass
