@@ -18,8 +18,13 @@ from sparkrec.sources.tables import read_table
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognisable language; those without any letter go."""
+    """Documents in a recognisable language; those without any letter go.
+
+    Where no document says its language, none can be learned, and all with letters stay.
+    """
     model = language_id.fit_languages(docs)
+    if not model.families:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     language = language_id.language_column(model)
     return docs.filter(language["lang_pred"] != language_id.UNDETERMINED)
 
@@ -35,14 +40,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of under-weighted sources up to twice."""
+    """Every document at least once, those of under-weighted sources up to twice, stored in training order."""
     counted = docs.select(
         F.struct(*docs.columns).alias("document"),
         F.col("doc_id").alias("key"),
         F.col("source").alias("origin"),
         source_mixing.token_estimate("text").alias("n_tokens"),
     )
-    return source_mixing.mix_sources(counted, "n_tokens", key="key", source="origin").select("document.*")
+    mixed = source_mixing.mix_sources(counted, "n_tokens", key="key", source="origin")
+    return mixed.orderBy("mix_block", "mix_order").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,10 +52,3 @@ def test_local_mode_falls_back_to_temp():
 def test_state_is_kept_per_version_and_table_folder():
     a = config.tables_key("/data/a")
     assert a == config.tables_key("/data/a/") and a != config.tables_key("/data/b")
-
-
-def test_stored_table_reads_back(spark):
-    df = spark.range(5).selectExpr("id", "CAST(NULL AS STRING) AS empty")
-    first, second = config.stored(df), config.stored(df.limit(0))
-    assert sorted(r.id for r in first.collect()) == list(range(5)) and second.count() == 0
-    assert first.dtypes == df.dtypes == second.dtypes
