@@ -8,12 +8,11 @@ share it:
 1. Every window of ``length`` bytes is labelled with its anchor, the piece of it
    with the smallest hash. Equal windows have equal anchors. Neighbouring windows
    with one anchor form a segment, about one for each half ``SPREAD`` bytes.
-2. Segments with an anchor of their own repeat nothing. Segments that occur
-   again as a whole are repeated throughout. Both follow from counts of hashes.
-3. What is left are the edges of repeated passages. One copy of each such segment
-   goes to the shard of its anchor. There a suffix array (Larsson and Sadakane's
-   refinement) and the common prefixes of its neighbours (Kasai) tell which
-   windows occur twice.
+2. Segments with an anchor of their own repeat nothing. Of the others, one copy of
+   each different segment goes to the shard of its anchor, with its number of copies.
+3. There a suffix array (Larsson and Sadakane's refinement) and the common prefixes
+   of its neighbours (Kasai) tell which windows occur twice. What they say of a segment
+   holds for all its copies.
 4. An anchor with very many different segments has them spread over several
    shards. Windows that one shard can't settle are merged by digest: sorted lists
    of all shards, binary searches for each other's entries.
@@ -187,9 +186,10 @@ def shard_windows(pieces: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def _settle(rows: list[dict], length: int, lists: int) -> Iterator[tuple]:
-    """(doc, first, last) for repeated window starts of one shard's segments, and lists for the merge.
+    """Runs of repeated window starts in one shard's segments, and lists for the merge.
 
-    Segments of anchors that other shards hold too add each different window's
+    A run is (doc, first, last), or (None, first, last, anchor, content) for a segment with
+    several copies, counted from its first window. Segments of anchors that other shards hold too add each different window's
     digest to one of ``lists`` sorted lists: (list, digests, docs, starts), with a
     start of -1 for windows that are settled already.
     """
@@ -198,12 +198,15 @@ def _settle(rows: list[dict], length: int, lists: int) -> Iterator[tuple]:
     for row, windows in zip(rows, shard):
         np.add.at(copies, windows, row["copies"])
     told, open_windows = set(), []
+    nothing = (None,) * 4
     for row, windows in zip(rows, shard):
         repeated = copies[windows] > 1
-        if row["copies"] == 1:
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]])))
-            for a, b in edges.reshape(-1, 2).tolist():
-                yield row["doc"], row["first"] + a, row["first"] + b - 1, None, None, None, None
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]])))
+        for a, b in edges.reshape(-1, 2).tolist():
+            if row["copies"] == 1:
+                yield row["doc"], row["first"] + a, row["first"] + b - 1, None, None, *nothing
+            else:
+                yield None, a, b - 1, row["anchor"], row["content"], *nothing
         if row["split"]:
             for i, window in enumerate(windows.tolist()):
                 if window not in told:
@@ -212,17 +215,21 @@ def _settle(rows: list[dict], length: int, lists: int) -> Iterator[tuple]:
                     open_windows.append((digest, row["doc"], -1 if repeated[i] else row["first"] + i))
     for number, found in groupby(sorted(open_windows), lambda w: int.from_bytes(w[0][:4], "big") * lists >> 32):
         digests, docs, starts = zip(*found)
-        yield None, None, None, number, b"".join(digests), docs, starts
+        yield None, None, None, None, None, number, b"".join(digests), docs, starts
 
 
-_SETTLED = "doc long, first int, last int, list int, digests binary, docs array<long>, starts array<int>"
+_SETTLED = (
+    "doc long, first int, last int, anchor long, content long, "
+    "list int, digests binary, docs array<long>, starts array<int>"
+)
 
 
 def _settle_shards(
     batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int, lists: int
 ) -> Iterator[pa.RecordBatch]:
     """Fill shards with whole (anchor, part) groups; rows come sorted by these."""
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    types += [pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
     names = [column.split()[0] for column in _SETTLED.split(", ")]
     shard, size, now = [], 0, None
 
@@ -272,41 +279,38 @@ def repeated_windows(
     different = found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "first", "last")).alias("copy")
     )
-    anchors = different.groupBy("anchor").agg(
-        F.sum("copies").alias("total"), F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest")
-    )
+    anchors = different.groupBy("anchor").agg(F.sum("copies").alias("total"), F.count(F.lit(1)).alias("kinds"))
     shared = checkpointed(different.join(anchors.filter("total > 1"), "anchor"))
-    whole = found.join(shared.filter("copies > 1").select("anchor", "content"), ["anchor", "content"])
 
-    # Edges: segments that occur once, and what they may share a window with.
     per_part = shard_bytes // (4 * length)
     parts = F.ceil(F.col("kinds") / per_part)
-    edges = (
-        shared.filter("kinds > 1 and fewest = 1")
-        .select(
-            "copy.*", "copies", "anchor", (parts > 1).alias("split"), F.pmod(F.xxhash64("content"), parts).alias("part")
-        )
+    part = F.pmod(F.xxhash64("content"), parts).alias("part")
+    names = ["copies", "anchor", "content", "split", "part"]
+    pieces = (
+        shared.select("copy.*", "copies", "anchor", "content", (parts > 1).alias("split"), part)
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("first", "last", "copies", "anchor", "split", "part")).alias("edges"))
+        .agg(F.collect_list(F.struct("first", "last", *names)).alias("pieces"))
     )
     split_windows = F.sum(F.when(parts > 1, F.col("copy.last") - F.col("copy.first") + 1))
-    lists = math.ceil((shared.filter("kinds > 1 and fewest = 1").agg(split_windows).first()[0] or 1) / MERGE_ROWS)
+    lists = math.ceil((shared.agg(split_windows).first()[0] or 1) / MERGE_ROWS)
     cut = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
     windows = checkpointed(
         docs.select("doc", "text")
-        .join(edges, "doc")
-        .select("doc", "text", F.explode("edges").alias("e"))
-        .select("doc", "text", "e.*")
-        .select("doc", "first", "copies", "anchor", "split", "part", cut.alias("piece"))
+        .join(pieces, "doc")
+        .select("doc", "text", F.explode("pieces").alias("p"))
+        .select("doc", "text", "p.*")
+        .select("doc", "first", *names, cut.alias("piece"))
         .repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part")
         .mapInArrow(lambda batches: _settle_shards(batches, length, shard_bytes, lists), _SETTLED)
     )
     columns = ["doc", "first", "last"]
-    settled = windows.filter("list is null").select(*columns)
+    settled = windows.filter("doc is not null").select(*columns)
+    of_copies = windows.filter("anchor is not null").selectExpr("anchor", "content", "first AS start", "last AS stop")
+    copied = found.join(of_copies, ["anchor", "content"]).selectExpr("doc", "first + start AS first", "first + stop AS last")
     open_windows = windows.filter("list is not null").select("list", "digests", "docs", "starts")
     merged = open_windows.groupBy("list").applyInPandas(_merge, "doc long, first int, last int")
-    return whole.select(*columns).unionByName(settled).unionByName(merged)
+    return copied.unionByName(settled).unionByName(merged)
 
 
 def _spans(runs: list, length: int) -> list[tuple[int, int]]:
