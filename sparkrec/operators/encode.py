@@ -14,12 +14,13 @@ def review_projection(reviews: DataFrame) -> DataFrame:
     return reviews.select("user_id", "business_id", "stars")
 
 
-def typed_ratings(reviews: DataFrame) -> DataFrame:
-    """(user_id, business_id, rating FLOAT); a null or non-whole value fails the job."""
+def typed_ratings(reviews: DataFrame, *more: str) -> DataFrame:
+    """(user_id, business_id, rating FLOAT) and ``more`` columns; a null or non-whole value fails the job."""
     return reviews.select(
         required(F.col("user_id"), "user_id").alias("user_id"),
         required(F.col("business_id"), "business_id").alias("business_id"),
         whole_rating(F.col("stars"), "stars").alias("rating"),
+        *more,
     )
 
 

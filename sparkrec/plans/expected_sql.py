@@ -188,3 +188,38 @@ UNION ALL
 SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date FROM judged WHERE reason IS NULL
 """
 )
+
+_DATED_RATINGS = (
+    _FEED_RECORDS
+    + """
+, ratings AS (
+    SELECT user_id, business_id, CAST(stars AS FLOAT) AS rating,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN date END AS date
+    FROM (SELECT user_id, business_id, stars, date FROM reviews
+          UNION ALL SELECT user_id, business_id, stars, date FROM judged WHERE reason IS NULL)
+)
+"""
+)
+
+POINT_IN_TIME_FEATURES = (
+    _DATED_RATINGS
+    + """
+SELECT user_id, business_id, date, rating,
+       count(*) OVER by_user AS user_ratings, avg(rating) OVER by_user AS user_mean,
+       count(*) OVER by_business AS business_ratings, avg(rating) OVER by_business AS business_mean,
+       (max({'date': date, 'rating': rating}) OVER by_pair).rating AS previous_rating
+FROM ratings WHERE date IS NOT NULL
+WINDOW by_user AS (PARTITION BY user_id ORDER BY date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       by_business AS (PARTITION BY business_id ORDER BY date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       by_pair AS (PARTITION BY user_id, business_id ORDER BY date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+)
+
+CURRENT_RATINGS = (
+    _DATED_RATINGS
+    + """
+SELECT user_id, business_id, rating, date FROM ratings
+QUALIFY row_number() OVER (PARTITION BY user_id, business_id ORDER BY date DESC NULLS LAST, rating DESC) = 1
+"""
+)

@@ -8,6 +8,8 @@ folder of the workspace (see ``sparkrec.config``).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from sparkrec.operators.decode import pack_lists, stringify_lists
 from sparkrec.operators.dictionary import counts_of, dense_codes, distinct_keys, extend_dictionary, keyed_counts
 from sparkrec.operators.encode import review_projection as project_reviews
 from sparkrec.operators.encode import typed_ratings as type_ratings
+from sparkrec.operators.history import latest_ratings, point_in_time_features, real_date
 from sparkrec.operators.scoring import rmse_summary, score_reviews, unscored_summary
 from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split, repeatable_split
-from sparkrec.plans import assessment, jobs
+from sparkrec.plans import assessment, explanations, jobs
 from sparkrec.sources import files, model_store, tables
 from sparkrec.sources.coded_ratings import read_coded_ratings
 from sparkrec.sources.jdbc import DEFAULT_URL, write_table
@@ -115,7 +118,10 @@ def _review_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def incremental_prepare_job(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Coded ratings of the dump plus the feed, so that a stored model keeps its meaning."""
+    """Coded ratings of the dump plus the feed, so that a stored model keeps its meaning.
+
+    Not while another query codes the same feed.
+    """
     feed = _pipeline(spark, tables_root, CODING_STREAM, coded=True)
     return jobs.prepare_with_feed(
         _review_ratings(spark, tables_root),
@@ -357,6 +363,35 @@ def ranking_backtest_job(spark: SparkSession, tables_root: str) -> DataFrame:
     )
 
 
+def point_in_time_features_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each rating with what its user and business had been rated before it, stored for a ranking model.
+
+    ``report.json`` beside the rows says how many ratings had no usable date.
+    """
+    state = state_dir(spark, tables_root, "point_in_time_features_job")
+    valid, _ = split_feed(tables.review_feed(spark, tables_root))
+    ratings = _dated_reviews(spark, tables_root).unionByName(valid.select("user_id", "business_id", "rating", "date"))
+    counts = ratings.agg(F.count(F.lit(1)).alias("ratings"), F.count(real_date()).alias("dated")).first()
+    report = {"ratings": counts["ratings"], "without_date": counts["ratings"] - counts["dated"]}
+    files.write_text(spark, f"{state}/report.json", json.dumps(report))
+    return replace_parquet(point_in_time_features(ratings), f"{state}/features")
+
+
+def _dated_reviews(spark: SparkSession, tables_root: str) -> DataFrame:
+    return type_ratings(tables.reviews(spark, tables_root, ["user_id", "business_id", "stars", "date"]), "date")
+
+
+def explain_lists_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each user's ten best businesses, each with the well-rated business that is most like it, written as JSON."""
+    users, businesses, _, item_factors = _stored_inputs(spark, tables_root)
+    lists = jobs.decoded_user_lists(_stored_model(spark, tables_root, "explain_lists_job"), users, businesses)
+    reviews = tables.reviews(spark, tables_root, ["user_id", "business_id", "stars"])
+    explained = explanations.explain_lists(lists, reviews, businesses, item_factors)
+    path = f"{state_dir(spark, tables_root, 'explain_lists_job')}/lists"
+    write_json(explained, path)
+    return spark.read.schema(explained.schema).json(path)
+
+
 def _served(spark: SparkSession, tables_root: str, job: str, direction: str) -> DataFrame:
     model = _stored_model(spark, tables_root, job)
     users, businesses, _, _ = _stored_inputs(spark, tables_root)
@@ -461,11 +496,14 @@ def holdout_evaluation(spark: SparkSession, tables_root: str) -> DataFrame:
 # ------------------------------------------------------------------ feed
 
 
-# One stream codes new ids; every query that needs its codes resumes it.
+# One stream codes new ids; every query that needs its codes resumes it, so these
+# queries can't run at the same time over the same tables.
 CODING_STREAM = "feed_coding"
 
 
-def _pipeline(spark: SparkSession, tables_root: str, job: str, coded: bool = False, reviews: bool = False) -> FeedPipeline:
+def _pipeline(
+    spark: SparkSession, tables_root: str, job: str, coded: bool = False, reviews: bool = False, current: bool = False
+) -> FeedPipeline:
     state = state_dir(spark, tables_root, job)
     pipeline = FeedPipeline(
         spark,
@@ -474,6 +512,7 @@ def _pipeline(spark: SparkSession, tables_root: str, job: str, coded: bool = Fal
         users=tables.user_codes(spark, tables_root) if coded else None,
         businesses=tables.business_codes(spark, tables_root) if coded else None,
         review_folder=f"{state}/reviews" if reviews else None,
+        keep_current=current,
     )
     pipeline.run()
     return pipeline
@@ -490,15 +529,23 @@ def feed_stream_quarantine(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def feed_stream_coded_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Valid feed ratings with ids coded, new ids coded on arrival."""
+    """Valid feed ratings with ids coded, new ids coded on arrival; not while another query codes the same feed."""
     return _pipeline(spark, tables_root, CODING_STREAM, coded=True).coded().drop("batch_id")
 
 
 def feed_stream_dictionary_upsert(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Stored dictionary rows plus the codes the stream gave new ids."""
+    """Stored dictionary rows plus the codes the stream gave new ids; not while another query codes the same feed."""
     return _pipeline(spark, tables_root, CODING_STREAM, coded=True).dictionary()
 
 
+def feed_stream_current_ratings(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Every user's current rating of every business: the dump's, brought up to date by the streamed feed."""
+    job = "feed_stream_current_ratings"
+    streamed = _pipeline(spark, tables_root, job, current=True).current()
+    merged = latest_ratings(_dated_reviews(spark, tables_root).unionByName(streamed))
+    return replace_parquet(merged, f"{state_dir(spark, tables_root, job)}/ratings_now")
+
+
 def feed_append_reviews(spark: SparkSession, tables_root: str) -> DataFrame:
     """The review dump with the valid feed records appended (once per feed row)."""
     pipeline = _pipeline(spark, tables_root, "feed_append_reviews", reviews=True)

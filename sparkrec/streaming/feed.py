@@ -10,7 +10,8 @@ split into:
 * ``dictionary``  -- (optional) codes for ids new to the stored dictionaries,
                      M+1.. after the largest stored code, never changed later;
 * ``coded``       -- (optional) valid ratings with both ids coded;
-* ``reviews``     -- (optional) valid records appended to a review folder.
+* ``reviews``     -- (optional) valid records appended to a review folder;
+* ``current``     -- (optional) the latest rating of each pair in the batch.
 
 Every output of micro-batch N is written to its own ``batch_id=N`` folder in
 overwrite mode, so a batch replayed after a restart rewrites exactly what it
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from sparkrec import schemas
 from sparkrec.config import checkpointed
 from sparkrec.operators.dictionary import dense_codes
+from sparkrec.operators.history import latest_ratings
 from sparkrec.operators.skew import count_heavy_keys, salted_join
 from sparkrec.sources import files
 from sparkrec.sources.review_json import DOC_OK, classify_documents, explode_records
@@ -99,7 +101,8 @@ class FeedPipeline:
 
     ``state`` holds the checkpoint and output tables. With ``users`` and
     ``businesses`` (stored dictionaries) new ids are coded and coded ratings
-    written; with ``review_folder`` valid records are appended there.
+    written; with ``review_folder`` valid records are appended there; with
+    ``keep_current`` each pair's latest ratings are kept.
     """
 
     spark: SparkSession
@@ -108,6 +111,7 @@ class FeedPipeline:
     users: DataFrame | None = None
     businesses: DataFrame | None = None
     review_folder: str | None = None
+    keep_current: bool = False
     # Bounds a micro-batch (and so the ids one batch looks up), also when a
     # restart finds a large backlog.
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
@@ -132,6 +136,14 @@ class FeedPipeline:
     def coded(self) -> DataFrame:
         return self.read_table("coded", CODED_SCHEMA)
 
+    def current(self) -> DataFrame:
+        """Every pair's latest rating in the deliveries so far.
+
+        Batches only add their own latest ones; which of them stands does not
+        depend on their order, so a late or replayed batch displaces nothing newer.
+        """
+        return latest_ratings(self.read_table("current", CURRENT_SCHEMA))
+
     def new_codes(self) -> DataFrame:
         return self.read_table("dictionary", DICTIONARY_SCHEMA)
 
@@ -189,6 +201,8 @@ class FeedPipeline:
                 "useful", "funny", "cool", "text", "date",
             )
             appended.write.mode("overwrite").parquet(f"{self.review_folder}/feed_batch={batch_id}")
+        if self.keep_current:
+            self._write(latest_ratings(valid), "current", batch_id)
         valid.unpersist()
         classified.unpersist()
 
@@ -261,6 +275,7 @@ QUARANTINE_COLUMNS = ["feed_id", "record_index", "reason", "payload"]
 QUARANTINE_SCHEMA = "feed_id bigint, record_index int, reason string, payload string"
 CODED_COLUMNS = ["feed_id", "record_index", "user_map_id", "business_map_id", "rating"]
 CODED_SCHEMA = "feed_id bigint, record_index int, user_map_id int, business_map_id int, rating float"
+CURRENT_SCHEMA = "user_id string, business_id string, rating float, date string"
 DICTIONARY_SCHEMA = "kind string, id string, code int"
 TOP_CODES_SCHEMA = "kind string, code int"
 

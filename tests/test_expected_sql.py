@@ -40,6 +40,8 @@ CASES = [
     ("review_json_scan", q.review_json_scan, ref.REVIEW_JSON_SCAN),
     ("feed_stream_quarantine", q.feed_stream_quarantine, ref.FEED_STREAM_QUARANTINE),
     ("feed_append_reviews", q.feed_append_reviews, ref.FEED_APPEND_REVIEWS),
+    ("point_in_time_features_job", q.point_in_time_features_job, ref.POINT_IN_TIME_FEATURES),
+    ("feed_stream_current_ratings", q.feed_stream_current_ratings, ref.CURRENT_RATINGS),
 ]
 
 
