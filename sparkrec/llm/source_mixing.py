@@ -34,8 +34,8 @@ ROWS_PER_BUCKET = 50_000
 STEPS_PER_ROUND, ROUNDS = 6, 4
 
 
-# Scripts that put no spaces between words.
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana, Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
 
 
 def token_estimate(text: str) -> Column:
@@ -43,8 +43,11 @@ def token_estimate(text: str) -> Column:
 
     In scripts without spaces each character counts, as tokenizers rarely join many.
     """
-    pattern = rf"[{UNSPACED}]|[\p{{L}}&&[^{UNSPACED}]]+|\p{{N}}+|[^\s\p{{L}}\p{{N}}{UNSPACED}]+"
-    return F.regexp_count(text_or_empty(text), F.lit(pattern)).cast("long") + 1
+    whole = text_or_empty(text)
+    spaced = F.regexp_count(whole, F.lit(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"))
+    mixed = rf"[{UNSPACED}]|[\p{{L}}&&[^{UNSPACED}]]+|\p{{N}}+|[^\s\p{{L}}\p{{N}}{UNSPACED}]+"
+    tokens = F.when(whole.rlike(f"[{UNSPACED}]"), F.regexp_count(whole, F.lit(mixed))).otherwise(spaced)
+    return tokens.cast("long") + 1
 
 
 @dataclass
