@@ -95,7 +95,7 @@ KINDS = [
     # At its country's length, so that no word or number behind it is taken in.
     Kind(
         "iban",
-        rf"(?<![A-Za-z0-9])(?:{_iban_forms()})(?![A-Za-z0-9])",
+        rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{_iban_forms()})(?![A-Za-z0-9])",
         _is_iban,
         0.7,
         r"iban|account|bank|transfer",
