@@ -17,6 +17,7 @@ from sparkrec import schemas
 from sparkrec.config import checkpointed, state_dir
 from sparkrec.operators import als
 from sparkrec.operators.decode import pack_lists, stringify_lists
+from sparkrec.operators.dense_group import densest_group
 from sparkrec.operators.dictionary import counts_of, dense_codes, distinct_keys, extend_dictionary, keyed_counts
 from sparkrec.operators.encode import review_projection as project_reviews
 from sparkrec.operators.encode import typed_ratings as type_ratings
@@ -381,6 +382,19 @@ def _dated_reviews(spark: SparkSession, tables_root: str) -> DataFrame:
     return type_ratings(tables.reviews(spark, tables_root, ["user_id", "business_id", "stars", "date"]), "date")
 
 
+def review_ring_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The users who most often gave the same businesses the same stars on the same days, and those ratings."""
+    valid, _ = split_feed(tables.review_feed(spark, tables_root))
+    ratings = _dated_reviews(spark, tables_root).unionByName(valid.select("user_id", "business_id", "rating", "date"))
+    # Neither the day nor the rating holds a space, so the text can be taken apart again.
+    burst = F.concat_ws(" ", F.substring(real_date(), 1, 10), F.col("rating").cast("string"), "business_id")
+    links = ratings.filter(real_date().isNotNull()).select("user_id", burst.alias("burst"))
+    day, rating, business = (F.split("burst", " ", 3)[i] for i in range(3))
+    return densest_group(links, "user_id", "burst").select(
+        "user_id", business.alias("business_id"), rating.cast("float").alias("rating"), day.cast("date").alias("day"), "density"
+    )
+
+
 def explain_lists_job(spark: SparkSession, tables_root: str) -> DataFrame:
     """Each user's ten best businesses, each with the well-rated business that is most like it, written as JSON."""
     users, businesses, _, item_factors = _stored_inputs(spark, tables_root)
