@@ -25,7 +25,7 @@ from sparkrec.operators.history import latest_ratings, point_in_time_features, r
 from sparkrec.operators.scoring import rmse_summary, score_reviews, unscored_summary
 from sparkrec.operators.skew import heavy_keys
 from sparkrec.operators.split import random_split, repeatable_split
-from sparkrec.plans import assessment, explanations, jobs
+from sparkrec.plans import assessment, cold_start, explanations, jobs
 from sparkrec.sources import files, model_store, tables
 from sparkrec.sources.coded_ratings import read_coded_ratings
 from sparkrec.sources.jdbc import DEFAULT_URL, write_table
@@ -352,6 +352,17 @@ def challenge_stored_model_job(spark: SparkSession, tables_root: str) -> DataFra
     )
 
 
+def cold_rating_model_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Predictions for the feed's ratings whose user or business the stored model does not know."""
+    valid, _ = split_feed(tables.review_feed(spark, tables_root))
+    return cold_start.cold_rating_predictions(
+        type_ratings(_review_ratings(spark, tables_root)),
+        checkpointed(valid.select("feed_id", "record_index", "user_id", "business_id", "rating", "date")),
+        *_stored_inputs(spark, tables_root),
+        state_dir(spark, tables_root, "cold_rating_model_job"),
+    )
+
+
 def ranking_backtest_job(spark: SparkSession, tables_root: str) -> DataFrame:
     """Whether the stored model's top ten hold what users later rated well, beside the most-reviewed businesses."""
     valid, _ = split_feed(tables.review_feed(spark, tables_root))
