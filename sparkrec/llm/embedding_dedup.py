@@ -3,7 +3,8 @@
 Vectors are scaled to length 1. Each of several tables projects them on random
 Gaussian directions and cuts every projection into steps of a fixed width; near
 vectors fall into the same bucket of at least one table with high probability.
-Within a bucket the exact cosine decides, in double precision.
+Within a bucket the exact cosine decides, in double precision. The more vectors there
+are, the more projections a table has, so that work grows little faster than the input.
 
 Equal vectors are compared once. Buckets emit no pairs: for each vector they give
 the number of links that no earlier table has seen, and enough links to join
@@ -13,6 +14,7 @@ tasks of their own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +27,32 @@ from sparkrec.config import checkpointed
 from sparkrec.llm.components import connected_components
 
 MIN_COSINE = 0.93
-# At the threshold itself, 10 projections 2 wide agree with probability 0.2,
-# so one of 12 tables does with 0.93, and more surely for nearer vectors.
-TABLES, PROJECTIONS, WIDTH = 12, 10, 2.0
+# The probability of finding a link at the lowest cosine; nearer vectors are found more surely.
+FOUND = 0.93
+WIDTH = 2.0
+# At most about this many unrelated vectors share a bucket.
+UNRELATED = 64
 BLOCK = 2048
 _SEED = 7
 
 
+def same_step(cosine: float, width: float) -> float:
+    """The probability that one projection puts two unit vectors into the same step."""
+    steps = width / math.sqrt(2 - 2 * cosine)
+    return math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-(steps**2) / 2))
+
+
+def table_sizes(vectors: int, min_cosine: float, found: float, width: float) -> tuple[int, int]:
+    """The number of tables, and of projections in each, for so many vectors.
+
+    Each projection parts about half of the unrelated vectors, so buckets stay small
+    however many vectors there are. It also parts some near ones; more tables make up for it.
+    """
+    projections = max(1, math.ceil(math.log(max(vectors, 1) / UNRELATED) / -math.log(same_step(0, width))))
+    missed = 1 - same_step(min_cosine, width) ** projections
+    return max(1, math.ceil(math.log(1 - found) / math.log(missed))), projections
+
+
 def comparable(vector: str) -> Column:
     """Whether a vector is neither null nor zero and has only finite components."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -152,15 +173,15 @@ def similar_vectors(
     vector: str = "embedding",
     label: str = "label",
     min_cosine: float = MIN_COSINE,
-    tables: int = TABLES,
-    projections: int = PROJECTIONS,
+    found: float = FOUND,
     width: float = WIDTH,
     block: int = BLOCK,
 ) -> DataFrame:
     """One row per vector: key, n_links, component_id, kept.
 
     Vectors link at a cosine of ``min_cosine`` or more, if they have the same
-    label and length. ``n_links`` counts the vectors linked directly,
+    label and length; one at ``min_cosine`` (below 1) itself is found with probability
+    ``found``. ``n_links`` counts the vectors linked directly,
     ``component_id`` is the smallest id reachable, itself included, and a vector is
     kept if it is that one. Null and zero vectors, those with null or non-finite
     components, and those without a label or an id link with nothing. No vectors
@@ -184,6 +205,7 @@ def similar_vectors(
             F.first("vector").alias("vector"),
         )
     )
+    tables, projections = table_sizes(vectors.count(), min_cosine, found, width)
     distinct = checkpointed(distinct.withColumn("hashes", hash_column("vector", tables, projections, width)))
 
     buckets = distinct.select("id", "label_hash", F.posexplode("hashes").alias("bucket_table", "hash"))
@@ -210,7 +232,7 @@ def similar_vectors(
     )
     linked = links.groupBy("id").agg(F.sum("linked").alias("linked"))
     groups = connected_components(links.filter(F.col("peer").isNotNull()), "id", "peer")
-    found = (
+    by_content = (
         distinct.select("content", "id", "size")
         .join(linked, "id", "left")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -221,7 +243,7 @@ def similar_vectors(
         )
     )
     component = F.coalesce("component_id", "id")
-    return rows.select("id", "content").join(found, "content", "left").select(
+    return rows.select("id", "content").join(by_content, "content", "left").select(
         F.col("id").alias(key),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
