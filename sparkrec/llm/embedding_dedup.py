@@ -33,6 +33,8 @@ WIDTH = 2.0
 # At most about this many unrelated vectors share a bucket.
 UNRELATED = 64
 BLOCK = 2048
+# Buckets up to this size are compared many at a time.
+SMALL_BUCKET = 32
 _SEED = 7
 
 
@@ -88,25 +90,43 @@ def hash_column(vector: str, tables: int, projections: int, width: float) -> Col
     return hashes(F.col(vector))
 
 
-Block = dict[str, np.ndarray]  # of some vectors: id, size, hashes, unit
+Rows = dict[str, np.ndarray]  # of some vectors: id, size, hashes, unit
+Links = Iterator[tuple[int, int, int | None]]
 
 
-def _block_links(left: Block, right: Block | None, table: int, min_cosine: float) -> Iterator[tuple[int, int, int | None]]:
-    """Links within ``left``, or between it and ``right``, that no earlier table has shown.
+class _Tally:
+    """Links between some vectors, reported as each vector's number and as few links as connect the same."""
 
-    Yields (id, vectors linked to it, None) and (id, 0, peer); the peers connect all
-    that the links connect, with fewer links than vectors.
-    """
-    other = right or left
-    shift = len(left["id"]) if right else 0
-    ids = np.concatenate([left["id"], right["id"]]) if right else left["id"]
-    linked, leader = np.zeros(len(ids), dtype=np.int64), list(range(len(ids)))
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+        self.ids, self.sizes = ids, sizes
+        self.linked, self.leader = np.zeros(len(ids), dtype=np.int64), list(range(len(ids)))
 
-    def top(v: int) -> int:
+    def _top(self, v: int) -> int:
+        leader = self.leader
         while leader[v] != v:
             leader[v] = v = leader[leader[v]]
         return v
 
+    def add(self, a: np.ndarray, b: np.ndarray) -> Links:
+        """Count links from ``a`` to ``b``; yields (id, 0, peer) where they connect something new."""
+        np.add.at(self.linked, a, self.sizes[b])
+        np.add.at(self.linked, b, self.sizes[a])
+        for x, y in zip(a.tolist(), b.tolist()):
+            if (p := self._top(x)) != (q := self._top(y)):
+                self.leader[p] = q
+                yield int(self.ids[x]), 0, int(self.ids[y])
+
+    def totals(self) -> Links:
+        """(id, vectors linked to it, None)"""
+        for x in np.flatnonzero(self.linked):
+            yield int(self.ids[x]), int(self.linked[x]), None
+
+
+def _block_links(left: Rows, right: Rows | None, table: int, min_cosine: float) -> Links:
+    """Links within ``left``, or between it and ``right``, that no earlier table has shown."""
+    other = right or left
+    shift = len(left["id"]) if right else 0
+    tally = _Tally(*(np.concatenate([left[c], right[c]]) if right else left[c] for c in ("id", "size")))
     for at in range(0, len(left["id"]), 256):
         near = left["unit"][at : at + 256] @ other["unit"].T >= min_cosine
         if not right:
@@ -114,54 +134,75 @@ def _block_links(left: Block, right: Block | None, table: int, min_cosine: float
         a, b = np.nonzero(near)
         a += at
         new = ~(left["hashes"][a, :table] == other["hashes"][b, :table]).any(axis=1)
-        a, b = a[new], b[new]
-        np.add.at(linked, a, other["size"][b])
-        np.add.at(linked, b + shift, left["size"][a])
-        for x, y in zip(a.tolist(), (b + shift).tolist()):
-            if (p := top(x)) != (q := top(y)):
-                leader[p] = q
-                yield int(ids[x]), 0, int(ids[y])
-    for x in np.flatnonzero(linked):
-        yield int(ids[x]), int(linked[x]), None
+        yield from tally.add(a[new], b[new] + shift)
+    yield from tally.totals()
+
+
+def _small_bucket_links(rows: Rows, bucket: np.ndarray, table: np.ndarray, min_cosine: float) -> Links:
+    """The same for many small buckets at once: each row is compared with the next one of its bucket, the one after, ..."""
+    tally = _Tally(rows["id"], rows["size"])
+    a, step = np.arange(len(bucket)), 0
+    while len(a):
+        step += 1
+        a = a[a + step < len(bucket)]
+        a = a[bucket[a] == bucket[a + step]]
+        near = a[np.einsum("ij,ij->i", rows["unit"][a], rows["unit"][a + step]) >= min_cosine]
+        same = rows["hashes"][near] == rows["hashes"][near + step]
+        shown = (same & (np.arange(same.shape[1]) < table[near][:, None])).any(axis=1)
+        yield from tally.add(near[~shown], near[~shown] + step)
+    yield from tally.totals()
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where a new key begins in sorted rows."""
+    return np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+
+
+def _whole_bucket_links(batch: pa.RecordBatch, min_cosine: float) -> Links:
+    """Links in rows that hold whole buckets, or whole pairs of a large bucket's blocks."""
+    all_keys = _keys(batch)
+    labels = _starts(all_keys[:, :1])
+    for at, end in zip(labels, [*labels[1:], len(all_keys)]):
+        # Vectors of one label hash have one length.
+        part, keys = batch.slice(at, end - at), all_keys[at:end]
+        rows = {c: part.column(c).to_numpy() for c in ("id", "size", "own")}
+        rows["hashes"], vectors = (part.column(c).flatten().to_numpy().reshape(len(keys), -1) for c in ("hashes", "vector"))
+        rows["unit"] = _unit(vectors)
+        starts = _starts(keys)
+        sizes = np.diff([*starts, len(keys)])
+        small = (sizes <= SMALL_BUCKET) & (keys[starts, 3] == keys[starts, 4])
+        together = np.repeat(small, sizes)
+        bucket = np.repeat(np.arange(len(starts)), sizes)[together]
+        yield from _small_bucket_links({c: v[together] for c, v in rows.items()}, bucket, keys[together, 1], min_cosine)
+        for start, size in zip(starts[~small], sizes[~small]):
+            _, table, _, i, j = keys[start].tolist()
+            run = {c: v[start : start + size] for c, v in rows.items()}
+            left, right = (run, None) if i == j else ({c: v[run["own"] == k] for c, v in run.items()} for k in (i, j))
+            yield from _block_links(left, right, table, min_cosine)
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Links of each run of rows with one bucket and pair of blocks; rows come sorted by these."""
-    now, parts = None, []
-
-    def links() -> list[tuple]:
-        if not parts:
-            return []
-        rows = {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
-        rows["unit"] = _unit(rows.pop("vector"))
-        _, table, _, i, j = now
-        if i == j:
-            return list(_block_links(rows, None, table, min_cosine))
-        left, right = ({c: v[rows["own"] == k] for c, v in rows.items()} for k in (i, j))
-        return list(_block_links(left, right, table, min_cosine))
-
+    """Links of all rows, which come sorted by bucket and pair of blocks."""
+    rest = None
     for batch in batches:
-        found = []
-        keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in _RUN], axis=1)
-        cuts = np.flatnonzero((np.diff(keys, axis=0) != 0).any(axis=1)) + 1
-        for at, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
-            if at == end:
-                continue
-            run = tuple(keys[at].tolist())
-            if run != now:
-                found += links()
-                now, parts = run, []
-            part = {c: batch.column(c)[at:end].to_numpy() for c in ("id", "size", "own")}
-            for c in ("vector", "hashes"):
-                part[c] = batch.column(c)[at:end].flatten().to_numpy().reshape(end - at, -1)
-            parts.append(part)
-        yield _as_batch(found)
-    yield _as_batch(links())
+        if not batch.num_rows:
+            continue
+        rows = pa.concat_batches([rest, batch]) if rest else batch
+        last = int(_starts(_keys(rows))[-1])  # may go on in the next batch
+        if last:
+            yield _as_batch(list(_whole_bucket_links(rows.slice(0, last), min_cosine)))
+        rest = rows.slice(last)
+    if rest:
+        yield _as_batch(list(_whole_bucket_links(rest, min_cosine)))
 
 
 _RUN = ["label_hash", "bucket_table", "hash", "i", "j"]
 
 
+def _keys(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([batch.column(c).to_numpy().astype(np.int64) for c in _RUN], axis=1)
+
+
 def _as_batch(links: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*links)) or [(), (), ()]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "linked", "peer"])
