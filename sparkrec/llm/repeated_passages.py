@@ -38,7 +38,7 @@ LENGTH = 400
 SPREAD = 257  # windows of neighbouring starts among which an anchor is shared, at most
 SHARD_BYTES = 1 << 20
 MERGE_ROWS = 200_000
-_STARTS_AT_ONCE = 1 << 20
+_STARTS_AT_ONCE = 1 << 17
 _POSITION = (1 << 28) - 1
 
 
@@ -64,14 +64,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def segments(data: np.ndarray, length: int = LENGTH, spread: int = SPREAD) -> tuple[np.ndarray, ...]:
-    """(first start, last start, anchor hash, content hash) of every segment of a text's bytes."""
+def segments(data: np.ndarray, borders: np.ndarray, length: int = LENGTH, spread: int = SPREAD) -> tuple[np.ndarray, ...]:
+    """(text, first start, last start, anchor hash, content hash) of every segment.
+
+    ``data`` holds the bytes of many texts, text i those between ``borders[i]`` and the
+    next border. Starts count from the beginning of their text.
+    """
     spread = min(spread, length)
     piece = length - spread + 1
     values, powers, inverse = _powers(_STARTS_AT_ONCE + length + 1)
-    found = []
-    for offset in range(0, len(data) - length + 1, _STARTS_AT_ONCE):
-        part = data[offset : offset + _STARTS_AT_ONCE + length - 1]
+    begins, ends = borders[:-1], borders[1:]
+    long = ends - begins >= length
+    # Windows between a text's last one and the next text's first one hold parts of several texts.
+    cuts = np.sort(np.concatenate([begins[long], ends[long] - length + 1]))
+    found = [(np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),) * 2]
+    for offset in range(borders[0], borders[-1] - length + 1, _STARTS_AT_ONCE):
+        part = data[offset : min(offset + _STARTS_AT_ONCE + length - 1, borders[-1])]
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(values[part] * powers[: len(part)], out=sums[1:])
         hashes = _mixed((sums[piece:] - sums[:-piece]) * inverse[: len(sums) - piece])
@@ -84,28 +92,30 @@ def segments(data: np.ndarray, length: int = LENGTH, spread: int = SPREAD) -> tu
         if covered < spread:
             smallest = np.minimum(smallest[: covered - spread], smallest[spread - covered :])
         anchor = (smallest & np.uint64(_POSITION)).astype(np.int64)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
-        last = np.concatenate([first[1:], [len(anchor)]]) - 1
+        new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        new[cuts[slice(*np.searchsorted(cuts, [offset, offset + len(anchor)]))] - offset] = True
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(anchor)) - 1
+        text = np.searchsorted(begins, first + offset, "right") - 1
+        inside = first + offset + length <= ends[text]
+        text, first, last = text[inside], first[inside], last[inside]
         content = _mixed((sums[last + length] - sums[first]) * inverse[first])
         place = (anchor[first] - first).astype(np.uint64)
-        found.append((first + offset, last + offset, hashes[anchor[first]], content + place))
-    if not found:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+        moved = offset - begins[text]
+        found.append((text, first + moved, last + moved, hashes[anchor[first]], content + place))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch], length: int, spread: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs, columns = batch.column(0).to_numpy(), []
-        for doc, text in zip(docs, batch.column(1)):
-            first, last, anchor, content = segments(np.frombuffer(text.as_py().encode(), dtype=np.uint8), length, spread)
-            columns.append((np.full(len(first), doc), first, last, anchor.view(np.int64), content.view(np.int64)))
-        if columns:
-            doc, first, last, anchor, content = (np.concatenate(c) for c in zip(*columns))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(anchor), pa.array(content)],
-                names=["doc", "first", "last", "anchor", "content"],
-            )
+        texts = batch.column(1).cast(pa.large_binary())
+        _, borders, data = texts.buffers()
+        if not data:
+            continue
+        borders = np.frombuffer(borders, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        text, first, last, anchor, content = segments(np.frombuffer(data, dtype=np.uint8), borders, length, spread)
+        columns = [batch.column(0).to_numpy()[text], first.astype(np.int32), last.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "first", "last", "anchor", "content"])
 
 
 # -------------------------------------------------------------- suffix arrays
@@ -143,46 +153,48 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         depth *= 2
 
 
-def common_prefixes(data: bytes, suffixes: list[int], places: list[int], runs: list[tuple[int, int]], most: int) -> list[int]:
-    """Common prefix of each suffix in ``runs`` with the one before it in order, up to ``most``.
+def common_prefixes(data: np.ndarray, suffixes: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Common prefix of each suffix in ``starts`` (ascending) with the one before it in order.
 
-    The next suffix shares at most one byte less with its own neighbour, so each
-    comparison starts where the last one ended.
+    If a suffix shares its first byte with its neighbour, and the next suffix's neighbour
+    is the one that follows there, the next one shares a byte less. Only the others are
+    compared, eight bytes at a time. Each start lies in a piece that ends with 0xFF.
     """
-    shared = [0] * len(places)
-    for start, end in runs:
-        known = 0
-        for at in range(start, end):
-            if not (place := places[at]):
-                known = 0
-                continue
-            other = suffixes[place - 1]
-            step = 1
-            while known < most:
-                step = min(step, most - known)
-                if data[at + known : at + known + step] == data[other + known : other + known + step]:
-                    known += step
-                    step *= 2
-                elif step == 1:
-                    break
-                else:
-                    step //= 2
-            shared[at] = known
-            known = max(known - 1, 0)
-    return shared
+    if not len(starts):
+        return np.zeros(0, dtype=np.int64)
+    others = np.where(places[starts] > 0, suffixes[places[starts] - 1], len(data))
+    padded = np.concatenate([data, np.full(16, 0xFF, dtype=np.uint8)])
+    alike = data[starts] == padded[others]
+    follows = (np.diff(starts) == 1) & (np.diff(others) == 1) & alike[:-1]
+    compared = np.flatnonzero(np.concatenate([[True], ~follows]))
+    words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view("<u8")[:, 0]
+
+    shared = np.zeros(len(compared), dtype=np.int64)
+    left = np.flatnonzero(alike[compared])
+    ours, theirs = starts[compared[left]], others[compared[left]]
+    while len(left):
+        differing = words[ours] ^ words[theirs]
+        ended = differing != 0
+        lowest = differing[ended] & (~differing[ended] + np.uint64(1))  # the lowest differing bit
+        shared[left[ended]] += np.log2(lowest.astype(np.float64)).astype(np.int64) >> 3
+        left, ours, theirs = left[~ended], ours[~ended] + 8, theirs[~ended] + 8
+        shared[left] += 8
+    return np.repeat(shared + compared, np.diff(np.append(compared, len(starts)))) - np.arange(len(starts))
 
 
 def shard_windows(pieces: list[bytes], length: int) -> list[np.ndarray]:
     """For each piece and each window start in it: a number that equal windows share."""
     # 0xFF is no byte of UTF-8: with a number behind it, no match runs on into the next piece.
-    data = b"".join(p + b"\xff" + i.to_bytes(3, "big") for i, p in enumerate(pieces))
-    begins = np.cumsum([0] + [len(p) + 4 for p in pieces])[:-1].tolist()
-    runs = [(b, b + len(p) - length + 1) for b, p in zip(begins, pieces)]
-    suffixes, places = suffix_array(np.frombuffer(data, dtype=np.uint8))
-    shared = common_prefixes(data, suffixes.tolist(), places.tolist(), runs, length)
-    new = np.array(shared)[suffixes] < length
-    window = np.cumsum(new)[places]
-    return [window[a:b] for a, b in runs]
+    data = np.frombuffer(b"".join(p + b"\xff" + i.to_bytes(3, "big") for i, p in enumerate(pieces)), dtype=np.uint8)
+    sizes = np.array([len(p) for p in pieces])
+    counts = sizes - length + 1
+    ends = np.cumsum(counts)
+    starts = np.arange(ends[-1]) + np.repeat(np.cumsum(sizes + 4) - sizes - 4 - ends + counts, counts)
+    suffixes, places = suffix_array(data)
+    new = np.ones(len(data), dtype=bool)
+    new[places[starts]] = common_prefixes(data, suffixes, places, starts) < length
+    window = np.cumsum(new)[places[starts]]
+    return np.split(window, ends[:-1])
 
 
 def _settle(rows: list[dict], length: int, lists: int) -> Iterator[tuple]:

@@ -33,6 +33,8 @@ def invented_texts():
     texts += [prose(rng.randrange(30)) + passage[rng.randrange(30) :] + prose(rng.randrange(30)) for _ in range(60)]
     texts += [f"{prose(9)} {line} {prose(9)} {line}" for _ in range(30)]
     changed = passage[:90] + "#" + passage[91:]
+    # Control characters, as made-up damage.
+    texts += ["\x00" * 120, "\x00" * 70 + passage, "\x00\x00\x01" * 40, "\x00\x01" + prose(20)]
     return [*texts, changed, changed + prose(5), passage * 3]
 
 
