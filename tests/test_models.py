@@ -272,6 +272,16 @@ def test_block_count_depends_on_rows_alone():
     assert {rows: als.block_count(rows) for rows in counts} == counts
 
 
+def test_grid_candidates_use_few_blocks(spark):
+    ids = spark.range(800_000).select(
+        F.pmod(F.xxhash64("id"), F.lit(5000)).cast("int").alias("user_map_id"),
+        F.pmod("id", F.lit(700)).cast("int").alias("business_map_id"),
+        (F.pmod("id", F.lit(5)) + 1).cast("float").alias("rating"),
+    )
+    model = als.grid_search(ids, ids.limit(100), ranks=(1,), reg_params=(0.1,), max_iter=1).best_model
+    assert model.userFactors.rdd.getNumPartitions() == model.itemFactors.rdd.getNumPartitions() == 2
+
+
 def test_evaluation_splits_frequent_ids_without_changing_the_result(spark):
     rows = [(0, i % 7, 3.0 + i % 2) for i in range(200)] + [(i % 9, 0, 2.0) for i in range(100)]
     ratings = spark.createDataFrame(rows, "user_map_id int, business_map_id int, rating float")
