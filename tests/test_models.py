@@ -30,6 +30,20 @@ def test_saved_factors_load_back_bit_for_bit_and_overwrite(spark, scratch):
     assert pred == pytest.approx(3.0e-8 * 0.1 + 0.2, rel=1e-6)
 
 
+def test_factors_of_one_block_are_read_in_several_parts(spark, scratch):
+    users = 5 * model_store.FACTORS_PER_FILE
+    ratings = spark.range(users).selectExpr("int(id) user_map_id", "int(id % 3) business_map_id", "float(id % 5 + 1) rating")
+    model = als.fit(ratings, rank=2, max_iter=1, blocks=1)
+    assert model.userFactors.rdd.getNumPartitions() == 1
+    model_store.save_model(model, f"{scratch}/saved_in_parts")
+    model_store.save_factors(model.userFactors, model.itemFactors, f"{scratch}/factors_in_parts")
+    for name in ("saved_in_parts", "factors_in_parts"):
+        stored = model_store.load_model(spark, f"{scratch}/{name}").userFactors
+        sizes = stored.groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) >= 3 and sum(r["count"] for r in sizes) == users
+        assert stored.exceptAll(model.userFactors).count() == 0
+
+
 def test_unreadable_model_raises(spark, scratch):
     path = f"{scratch}/broken_model"
     os.makedirs(f"{path}/metadata")
